@@ -16,9 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-POS_INF = F.lit(float("inf"))
-NEG_INF = F.lit(float("-inf"))
-NULL_DOUBLE = F.lit(None).cast("double")
+
+
+def pos_inf() -> Column:
+    return F.lit(float("inf"))
+
+
+def neg_inf() -> Column:
+    return F.lit(float("-inf"))
+
 
 # The price columns of a bar, in their usual order.
 PRICE_COLUMNS = ("open", "high", "low", "close", "adj_close")
@@ -37,7 +43,7 @@ def nan_to_null(c: str | Column) -> Column:
 def finite_or_null(c: str | Column) -> Column:
     """Keep finite values only; ``NaN`` and ``±Infinity`` become ``NULL``."""
     c = col(c)
-    return F.when(~F.isnan(c) & (F.abs(c) != POS_INF), c)
+    return F.when(~F.isnan(c) & (F.abs(c) != pos_inf()), c)
 
 
 def div(a: str | Column, b: str | Column) -> Column:
@@ -45,15 +51,15 @@ def div(a: str | Column, b: str | Column) -> Column:
     a, b = col(a), col(b)
     return (
         F.when(b != 0, nan_to_null(a / b))
-        .when((b == 0) & (a > 0), POS_INF)
-        .when((b == 0) & (a < 0), NEG_INF)
+        .when((b == 0) & (a > 0), pos_inf())
+        .when((b == 0) & (a < 0), neg_inf())
     )
 
 
 def ln_ratio(a: str | Column, b: str | Column) -> Column:
     """``ln(a / b)`` with ``ln(0) = -Infinity`` and ``ln(Infinity) = Infinity``."""
     r = div(a, b)
-    return F.when(r == 0, NEG_INF).when(r == POS_INF, POS_INF).when(r > 0, F.ln(r))
+    return F.when(r == 0, neg_inf()).when(r == pos_inf(), pos_inf()).when(r > 0, F.ln(r))
 
 
 def round_half_even(c: str | Column, scale: int = 2) -> Column:
@@ -79,3 +85,10 @@ def rolling(agg, x: str | Column, n: int, window: WindowSpec) -> Column:
 def rows_frame(window: WindowSpec, n: int) -> WindowSpec:
     """The trailing frame of ``n`` rows, the current row included."""
     return window.rowsBetween(-(n - 1), 0)
+
+
+def ntz_literal(value) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal of a naive ``datetime`` or ``date``, free of any
+    time-zone conversion."""
+    text = value.strftime("%Y-%m-%d %H:%M:%S.%f") if hasattr(value, "hour") else value.strftime("%Y-%m-%d 00:00:00")
+    return F.to_timestamp_ntz(F.lit(text))

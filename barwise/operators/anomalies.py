@@ -176,25 +176,35 @@ def find_anomalies(
     return rank_alerts(alerts, keys) if ranked else alerts
 
 
-def _anomalies_sql(features_sql: str, t: Thresholds = Thresholds()) -> str:
+def _detector_sql(features_sql: str) -> str:
     from barwise.functions.sqltext import sql_div, sql_rolling
 
     order = '"timestamp"'
-    featured = ", ".join(c for c in FEATURED_COLUMNS if c not in ("volume_ma_20", "volume_ratio"))
     return f"""
     WITH featured AS ({features_sql}),
     d1 AS (SELECT *,
            {sql_rolling("avg", "close", 20, "ticker", order)} AS price_ma_20,
            {sql_rolling("stddev_samp", "close", 20, "ticker", order)} AS price_std_20,
            {sql_rolling("avg", "volume", 20, "ticker", order)} AS vm20
-           FROM featured),
-    d2 AS (SELECT *, CASE WHEN price_std_20 <> 0 THEN (close - price_ma_20) / price_std_20 END AS z_score,
-                  {sql_div("volume", "vm20")} AS vr20 FROM d1),
+           FROM featured)
+    SELECT *, CASE WHEN price_std_20 <> 0 THEN (close - price_ma_20) / price_std_20 END AS z_score,
+           {sql_div("volume", "vm20")} AS vr20 FROM d1"""
+
+
+def _anomalies_sql(detector_sql: str, t: Thresholds = Thresholds()) -> str:
+    featured = ", ".join(
+        f"CASE WHEN anomaly_type = '{PRICE_SPIKE}' THEN {c} ELSE {r} END AS {c}"
+        if c in ("volume_ma_20", "volume_ratio")
+        else c
+        for c, r in ((c, "vm20" if c == "volume_ma_20" else "vr20") for c in FEATURED_COLUMNS)
+    )
+    return f"""
+    WITH d2 AS ({detector_sql}),
     d3 AS (SELECT *, CASE WHEN abs(z_score) > {t.price_zscore} THEN '{PRICE_SPIKE}'
                           WHEN vr20 > {t.volume_ratio} THEN '{VOLUME_SHOCK}'
                           WHEN vwap IS NOT NULL AND abs(vwap_premium) > {t.vwap_premium} THEN '{VWAP_DIVERGENCE}'
                      END AS anomaly_type FROM d2)
-    SELECT {featured.replace("vwap_premium, volume_ma_5,", "vwap_premium, volume_ma_5, CASE WHEN anomaly_type = 'Price Spike' THEN volume_ma_20 ELSE vm20 END AS volume_ma_20, CASE WHEN anomaly_type = 'Price Spike' THEN volume_ratio ELSE vr20 END AS volume_ratio,")},
+    SELECT {featured},
            price_ma_20, price_std_20, z_score, anomaly_type,
            CASE anomaly_type WHEN '{PRICE_SPIKE}' THEN abs(z_score) WHEN '{VOLUME_SHOCK}' THEN vr20
                 ELSE abs(vwap_premium) END AS severity,
@@ -209,5 +219,7 @@ def _import_features_sql() -> str:
     return BUILD_FEATURES_SQL
 
 
+# Reference SQL (DuckDB) of the detector statistics over featured bars.
+DETECTOR_FRAME_SQL = _detector_sql(_import_features_sql())
 # Reference SQL (DuckDB) of find_anomalies over the landed price_bars table.
-FIND_ANOMALIES_SQL = _anomalies_sql(_import_features_sql())
+FIND_ANOMALIES_SQL = _anomalies_sql(DETECTOR_FRAME_SQL)

@@ -121,15 +121,14 @@ def cap_volume(df: DataFrame, keys: Sequence[str] = ("ticker",), k: float = CAP_
     """
     keys = list(keys)
     stats = volume_stats(df, keys)
+    stats = stats.select(*[F.col(k).alias(f"_key_{k}") for k in keys], "_vol_mean", "_vol_sd")
     cond = None
     for key in keys:
-        term = df[key].eqNullSafe(stats[key])
+        term = F.col(key).eqNullSafe(F.col(f"_key_{key}"))
         cond = term if cond is None else cond & term
     joined = df.join(stats, on=cond, how="left")
-    return joined.select(
-        *[df[c] for c in df.columns if c != "volume"],
-        capped_volume(df["volume"], stats["_vol_mean"], stats["_vol_sd"], k).alias("volume"),
-    ).select(*df.columns)
+    volume = capped_volume(F.col("volume"), F.col("_vol_mean"), F.col("_vol_sd"), k)
+    return joined.withColumn("volume", volume).select(*df.columns)
 
 
 def round_prices(df: DataFrame, scale: int = 2, prices: Sequence[str] | None = None) -> DataFrame:

@@ -151,7 +151,7 @@ def build_features(clean: DataFrame, **kwargs) -> DataFrame:
     return build_features_positioned(clean, **kwargs).drop(POS, CHUNK)
 
 
-def _features_sql(clean_sql: str, partition_extra: str = "") -> str:
+def _features_sql(clean_sql: str, partition_extra: str = "", drop_warmup_rows: bool = True) -> str:
     from barwise.functions.sqltext import sql_div, sql_rolling
 
     part = f"{partition_extra}ticker"
@@ -186,8 +186,16 @@ def _features_sql(clean_sql: str, partition_extra: str = "") -> str:
            {sql_div("volume", "volume_ma_20")} AS volume_ratio,
            {sql_div("close - low_5d", "high_5d - low_5d")} * 100 AS price_position
            FROM f2)
-    SELECT {partition_extra}{", ".join(FEATURED_COLUMNS)} FROM f3 WHERE {required}"""
+    SELECT {partition_extra}{", ".join(FEATURED_COLUMNS)} FROM f3 {"WHERE " + required if drop_warmup_rows else ""}"""
+
+
+def _import_clean_sql() -> str:
+    from barwise.operators.clean import CLEAN_BARS_SQL
+
+    return CLEAN_BARS_SQL
 
 
 # Reference SQL (DuckDB) of build_features over the landed price_bars table.
-BUILD_FEATURES_SQL = _features_sql(__import__("barwise.operators.clean", fromlist=["CLEAN_BARS_SQL"]).CLEAN_BARS_SQL)
+BUILD_FEATURES_SQL = _features_sql(_import_clean_sql())
+# Reference SQL (DuckDB) of the indicators on every clean bar, warm-up included.
+INDICATORS_SQL = _features_sql(_import_clean_sql(), drop_warmup_rows=False)

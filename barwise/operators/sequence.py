@@ -129,6 +129,22 @@ def with_running_sums(
     return out.drop(*[f"_b_{name}" for name in values])
 
 
+def with_running_max_before(df: DataFrame, keys: Sequence[str], value: str, out: str, pos_col: str = POS) -> DataFrame:
+    """Add ``out``: the largest ``value`` over the key's earlier rows (``NULL`` on
+    its first row). ``df`` must come from :func:`with_chunks` with any halo."""
+    keys = list(keys)
+    own = ~F.col(HALO)
+    tops = df.filter(own).groupBy(*keys, CHUNK).agg(F.max(value).alias("_top"))
+    before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    bases = tops.select(*keys, CHUNK, F.max("_top").over(before).alias("_base"))
+    earlier = chunk_window(keys, pos_col).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        df.join(bases, on=[*keys, CHUNK], how="left")
+        .withColumn(out, F.greatest(F.col("_base"), F.max(F.when(own, F.col(value))).over(earlier)))
+        .drop("_base")
+    )
+
+
 # Session setting that overrides the chunk size, for tuning on a cluster or for
 # exercising chunk boundaries on small data.
 CHUNK_ROWS_SETTING = "barwise.sequence.chunkRows"
