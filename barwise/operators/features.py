@@ -134,15 +134,24 @@ def drop_warmup(featured: DataFrame, required: Sequence[str]) -> DataFrame:
 def build_features_positioned(
     clean: DataFrame,
     keys: Sequence[str] = ("ticker",),
-    require_adj_close: bool = True,
+    require_adj_close=True,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
-    """Featured bars plus ``_pos`` and ``_chunk`` of the feature stage."""
+    """Featured bars plus ``_pos`` and ``_chunk`` of the feature stage.
+
+    ``require_adj_close`` is as in cleaning: a boolean, or a boolean column
+    telling per row whether a missing ``adj_close`` counts as missing.
+    """
     keys = list(keys)
     rows = indicator_frame(clean, keys, chunk_rows=chunk_rows)
     extra = [c for c in keys if c != "ticker"]
-    required = [c for c in (*extra, *FEATURED_COLUMNS) if require_adj_close or c != "adj_close"]
+    required = [c for c in (*extra, *FEATURED_COLUMNS) if c != "adj_close"]
     rows = drop_warmup(rows, required)
+    if isinstance(require_adj_close, bool):
+        if require_adj_close:
+            rows = rows.filter(F.col("adj_close").isNotNull())
+    else:
+        rows = rows.filter(F.col("adj_close").isNotNull() | ~require_adj_close)
     return rows.select(*extra, *FEATURED_COLUMNS, POS, CHUNK)
 
 

@@ -62,8 +62,8 @@ def histogram(values: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> Dat
     """
     spark = values.sparkSession
     x = values.select(finite_or_null(column).alias("x")).filter(F.col("x").isNotNull())
-    stats = x.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    raw_lo, raw_hi = stats.select("lo").scalar(), stats.select("hi").scalar()
+    stats = x.agg(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi")).alias("s")).scalar()
+    raw_lo, raw_hi = stats["lo"], stats["hi"]
     lo = F.when(raw_lo == raw_hi, raw_lo - 0.5).otherwise(raw_lo)
     hi = F.when(raw_lo == raw_hi, raw_hi + 0.5).otherwise(raw_hi)
     width = (hi - lo) / bins
@@ -98,10 +98,14 @@ def density_curve(
     """
     x = values.select(finite_or_null(column).alias("x")).filter(F.col("x").isNotNull())
     stats = x.agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp("x").alias("s"), F.min("x").alias("lo"), F.max("x").alias("hi")
-    )
-    n, s = stats.select("n").scalar(), stats.select("s").scalar()
-    lo, hi = stats.select("lo").scalar(), stats.select("hi").scalar()
+        F.struct(
+            F.count(F.lit(1)).alias("n"),
+            F.stddev_samp("x").alias("s"),
+            F.min("x").alias("lo"),
+            F.max("x").alias("hi"),
+        ).alias("stats")
+    ).scalar()
+    n, s, lo, hi = stats["n"], stats["s"], stats["lo"], stats["hi"]
     h = s * F.pow(n, -0.2)
     step = (hi - lo) / (points - 1)
     grid = F.sequence(F.lit(1), F.lit(points))

@@ -7,6 +7,7 @@ stage to stage; the public functions return the documented columns only.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from barwise.operators.anomalies import Thresholds, find_anomalies
 from barwise.operators.clean import clean_bars_positioned
 from barwise.operators.features import build_features_positioned
 from barwise.operators.sequence import CHUNK, DEFAULT_CHUNK_ROWS, POS, chunk_rows_of
+from barwise.sinks.files import write_table
 
 
 @dataclass
@@ -32,12 +34,20 @@ def run_chain(
     chunk_rows: int | None = None,
     require_adj_close=True,
     first_by="seq",
+    stage_dir: str | None = None,
 ) -> ChainResult:
-    """Clean ``raw`` bars, derive indicators and detect anomalies."""
+    """Clean ``raw`` bars, derive indicators and detect anomalies.
+
+    With ``stage_dir``, the clean and featured stages are written there as
+    Parquet and read back, so several consumers of a stage (reports, counts,
+    loads) scan a stored table instead of recomputing the chain.
+    """
     rows = chunk_rows or chunk_rows_of(raw.sparkSession) or DEFAULT_CHUNK_ROWS
     clean_pos = clean_bars_positioned(raw, first_by=first_by, require_adj_close=require_adj_close)
-    featured_pos = build_features_positioned(
-        clean_pos, require_adj_close=require_adj_close is not False, chunk_rows=rows
-    )
+    if stage_dir:
+        clean_pos = write_table(clean_pos, os.path.join(stage_dir, "clean"))
+    featured_pos = build_features_positioned(clean_pos, require_adj_close=require_adj_close, chunk_rows=rows)
+    if stage_dir:
+        featured_pos = write_table(featured_pos, os.path.join(stage_dir, "featured"))
     alerts = find_anomalies(featured_pos, thresholds, chunk_rows=rows)
     return ChainResult(clean=clean_pos.drop(POS), featured=featured_pos.drop(POS, CHUNK), alerts=alerts)

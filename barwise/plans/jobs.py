@@ -27,6 +27,7 @@ from barwise.operators.clean import clean_bars_positioned
 from barwise.operators.features import build_features_positioned, indicator_frame
 from barwise.operators.sequence import chunk_rows_of
 from barwise.plans.chain import run_chain
+from barwise.sinks.files import run_dir
 from barwise.sources import snapshots as snap
 from barwise.sources import vendor
 from barwise.sources.csv_lines import scan_csv_lines
@@ -52,8 +53,11 @@ def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, PRICE_BARS)
 
 
-def _chain(spark: SparkSession, tables_dir: str):
-    return run_chain(_bars(spark, tables_dir), chunk_rows=chunk_rows_of(spark))
+def _chain(spark: SparkSession, tables_dir: str, staged: bool = False):
+    """The batch chain; ``staged`` stores the clean and featured stages first,
+    for jobs that read a stage several times (whole-table statistics, counts)."""
+    stage_dir = run_dir(spark, "stages") if staged else None
+    return run_chain(_bars(spark, tables_dir), chunk_rows=chunk_rows_of(spark), stage_dir=stage_dir)
 
 
 def _clean_positioned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,16 +248,16 @@ def price_trend_with_alerts(spark: SparkSession, tables_dir: str, k: int = 3) ->
 
 
 def vwap_premium_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.histogram(_chain(spark, tables_dir).featured, "vwap_premium")
+    return reports.histogram(_chain(spark, tables_dir, staged=True).featured, "vwap_premium")
 
 
 def returns_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    featured = _chain(spark, tables_dir).featured
+    featured = _chain(spark, tables_dir, staged=True).featured
     return reports.histogram(featured.select((F.col("daily_return") * 100).alias("return_pct")), "return_pct")
 
 
 def density_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    featured = _chain(spark, tables_dir).featured
+    featured = _chain(spark, tables_dir, staged=True).featured
     premium = reports.density_curve(featured, "vwap_premium", "vwap_premium")
     returns = reports.density_curve(
         featured.select((F.col("daily_return") * 100).alias("return_pct")), "daily_return", "return_pct"
@@ -279,7 +283,7 @@ def close_series(spark: SparkSession, tables_dir: str, column: str = "close") ->
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _bars(spark, tables_dir)
-    result = run_chain(raw, chunk_rows=chunk_rows_of(spark))
+    result = run_chain(raw, chunk_rows=chunk_rows_of(spark), stage_dir=run_dir(spark, "stages"))
     return reports.run_summary(raw, result.clean, result.featured, result.alerts)
 
 

@@ -70,6 +70,12 @@ def purge_snapshots(snapshots: DataFrame, symbols: Iterable[str] = ()) -> DataFr
     return snapshots.filter(~F.col("symbol").isin(symbols) | F.col("symbol").isNull())
 
 
+def purge_snapshots_of(snapshots: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The store without the snapshots of the symbols listed in ``symbols``
+    (a table with a ``symbol`` column), by an anti join."""
+    return snapshots.join(symbols.select("symbol"), on="symbol", how="left_anti")
+
+
 def snapshot_stats(snapshots: DataFrame) -> DataFrame:
     """Snapshots and bar rows per symbol, plus one total row, in one rollup."""
     agg = snapshots.rollup("symbol").agg(
