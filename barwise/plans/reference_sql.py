@@ -208,6 +208,16 @@ SELECT (SELECT count(*) FROM price_bars) AS raw_rows,
        (SELECT count(*) FROM ({FIND_ANOMALIES_SQL})) AS alert_rows,
        27 AS featured_columns, 33 AS alert_columns"""
 
+LOAD_DAILY_TRADES_SQL = f"""
+SELECT * REPLACE (strftime("timestamp", '%Y-%m-%d %H:%M:%S') AS "timestamp") FROM ({BUILD_FEATURES_SQL})"""
+
+APPEND_ALERT_LOG_SQL = f"""
+SELECT * REPLACE (strftime("timestamp", '%Y-%m-%d %H:%M:%S') AS "timestamp") FROM ({FIND_ANOMALIES_SQL})"""
+
+INCREMENTAL_REFRESH_SQL = f"""
+SELECT * FROM ({FIND_ANOMALIES_SQL})
+WHERE ticker IN (SELECT ticker FROM price_bars WHERE landed_at > TIMESTAMP '2025-12-01 00:00:00')"""
+
 # --- vendor replies -----------------------------------------------------------
 
 _STATUS = """
