@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.exprs import PRICE_COLUMNS, nan_to_null, round_half_even
@@ -111,6 +111,33 @@ def volume_stats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.avg(v).alias("_vol_mean"), F.stddev_samp(v).alias("_vol_sd"))
 
 
+def bucket_volume_stats() -> list[Column]:
+    """Per-bucket volume count, mean and sum of squared deviations (``_b_*``)."""
+    v = F.col("volume").cast("double")
+    return [
+        F.count(v).alias("_b_n"),
+        F.avg(v).alias("_b_mean"),
+        F.coalesce(F.var_samp(v) * (F.count(v) - 1), F.lit(0.0)).alias("_b_m2"),
+    ]
+
+
+def merge_volume_stats(keys: Sequence[str]):
+    """Per-key mean and sample standard deviation from per-bucket statistics,
+    merged with the pairwise formula ``M2 = sum(M2_b + n_b (mean_b - mean)^2)``,
+    which stays accurate for large volumes."""
+    whole = Window.partitionBy(*keys)
+
+    def merge(buckets: DataFrame) -> DataFrame:
+        n = F.sum("_b_n").over(whole)
+        mean = F.sum(F.col("_b_n") * F.col("_b_mean")).over(whole) / n
+        rows = buckets.withColumns({"_vol_n": n, "_vol_mean": mean})
+        m2 = F.sum(F.col("_b_m2") + F.col("_b_n") * F.pow(F.col("_b_mean") - F.col("_vol_mean"), 2)).over(whole)
+        sd = F.when(F.col("_vol_n") > 1, F.sqrt(m2 / (F.col("_vol_n") - 1)))
+        return rows.withColumn("_vol_sd", sd).drop("_vol_n")
+
+    return merge
+
+
 def cap_volume(df: DataFrame, keys: Sequence[str] = ("ticker",), k: float = CAP_DEVIATIONS) -> DataFrame:
     """Cap each key's volume at its mean + ``k`` sample standard deviations.
 
@@ -191,7 +218,13 @@ def clean_bars_positioned(
     rows = repair_high_low(rows)
     # 5. volume cap, statistics attached through the position index
     group = [*scope, "ticker"]
-    rows = with_positions(rows, keys=group, order_col="timestamp", per_key=volume_stats(rows, group))
+    rows = with_positions(
+        rows,
+        keys=group,
+        order_col="timestamp",
+        bucket_aggs=bucket_volume_stats(),
+        per_key=merge_volume_stats(group),
+    )
     rows = rows.withColumn("volume", capped_volume(F.col("volume"), F.col("_vol_mean"), F.col("_vol_sd"), k))
     # 6. rounding, then the flag
     rows = round_prices(rows, prices=PRICE_COLUMNS)

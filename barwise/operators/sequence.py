@@ -55,24 +55,28 @@ def with_positions(
     keys: Sequence[str],
     order_col: str,
     bucket: Column | None = None,
-    per_key: DataFrame | None = None,
+    bucket_aggs: Sequence[Column] = (),
+    per_key=None,
     pos_col: str = POS,
 ) -> DataFrame:
     """Add ``pos_col``, the 0-based rank of each row within ``keys`` by ``order_col``.
 
     ``order_col`` must be unique within a key and never null; ``bucket`` must be
-    non-decreasing in ``order_col``. ``per_key`` is an optional small table keyed
-    by ``keys`` whose other columns are attached to every row on the way (for
-    per-key statistics), which saves a separate join on a possibly skewed key.
+    non-decreasing in ``order_col``. ``bucket_aggs`` are extra aggregates
+    computed per ``(key, bucket)`` in the same pass as the counts, and
+    ``per_key`` an optional function that turns that small per-bucket table into
+    per-key columns (with windows over ``keys``); those columns are attached to
+    every row on the way, which saves a separate join on a possibly hot key.
     """
     keys = list(keys)
     bucket = day_bucket(order_col) if bucket is None else bucket
     rows = df.withColumn(_BUCKET, bucket)
-    counts = rows.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    counts = rows.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias("_n"), *bucket_aggs)
     if per_key is not None:
-        counts = counts.join(per_key, on=keys, how="left")
+        counts = per_key(counts)
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    offsets = offsets.drop(*[c for c in offsets.columns if c.startswith("_b_")])
     in_bucket = Window.partitionBy(*keys, _BUCKET).orderBy(order_col)
     return (
         rows.join(offsets, on=[*keys, _BUCKET], how="inner")

@@ -10,6 +10,7 @@ jobs with side effects (writes, loads) live in :mod:`barwise.plans.runs`.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,10 @@ from barwise.operators.anomalies import (
     volume_shocks,
 )
 from barwise.operators.clean import clean_bars_positioned
-from barwise.operators.features import build_features_positioned, indicator_frame
+from barwise.operators.features import build_features, build_features_positioned, indicator_frame
 from barwise.operators.sequence import chunk_rows_of
 from barwise.plans.chain import run_chain
-from barwise.sinks.files import run_dir
+from barwise.sinks.files import run_dir, write_table
 from barwise.sources import snapshots as snap
 from barwise.sources import vendor
 from barwise.sources.csv_lines import scan_csv_lines
@@ -53,9 +54,11 @@ def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, PRICE_BARS)
 
 
-def _chain(spark: SparkSession, tables_dir: str, staged: bool = False):
-    """The batch chain; ``staged`` stores the clean and featured stages first,
-    for jobs that read a stage several times (whole-table statistics, counts)."""
+def _chain(spark: SparkSession, tables_dir: str, staged: bool = True):
+    """The batch chain. ``staged`` stores the clean and featured stages as
+    Parquet in the shared folder first, so every later reader of a stage
+    (the next stage's windows and counts, whole-table statistics) scans a
+    stored table instead of recomputing the chain from the landed bars."""
     stage_dir = run_dir(spark, "stages") if staged else None
     return run_chain(_bars(spark, tables_dir), chunk_rows=chunk_rows_of(spark), stage_dir=stage_dir)
 
@@ -64,13 +67,19 @@ def _clean_positioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_bars_positioned(_bars(spark, tables_dir))
 
 
+def _staged(df: DataFrame, name: str) -> DataFrame:
+    return write_table(df, os.path.join(run_dir(df.sparkSession, "stages"), name))
+
+
 def _indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return indicator_frame(_clean_positioned(spark, tables_dir), chunk_rows=chunk_rows_of(spark))
+    clean_pos = _staged(_clean_positioned(spark, tables_dir), "clean")
+    return indicator_frame(clean_pos, chunk_rows=chunk_rows_of(spark))
 
 
 def _detectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = chunk_rows_of(spark)
-    featured = build_features_positioned(_clean_positioned(spark, tables_dir), chunk_rows=rows)
+    clean_pos = _staged(_clean_positioned(spark, tables_dir), "clean")
+    featured = _staged(build_features_positioned(clean_pos, chunk_rows=rows), "featured")
     return detector_frame(featured, chunk_rows=rows)
 
 
@@ -79,7 +88,7 @@ def _detectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_landed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned bars of ``price_bars``: the six cleaning steps in order."""
-    return _chain(spark, tables_dir).clean
+    return clean.clean_bars(_bars(spark, tables_dir))
 
 
 def landed_bars_without_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,7 +155,8 @@ def landing_delay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def featured_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean bars with the eighteen indicators, warm-up rows dropped."""
-    return _chain(spark, tables_dir).featured
+    clean_pos = _staged(_clean_positioned(spark, tables_dir), "clean")
+    return build_features(clean_pos, chunk_rows=chunk_rows_of(spark))
 
 
 def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
