@@ -239,8 +239,9 @@ _FIELDS = {
     "dividend": "7. dividend amount",
 }
 
-_FLAT = f"""
-WITH r AS (SELECT DISTINCT ON (symbol, output_size, fetched_at) * FROM vendor_responses),
+def _flat_sql(source: str) -> str:
+    return f"""
+WITH r AS (SELECT DISTINCT ON (symbol, output_size, fetched_at) * FROM {source}),
 ok AS (SELECT * FROM r WHERE {_STATUS} = 'ok'),
 k AS (SELECT symbol, output_size, fetched_at, body,
              unnest(json_keys(body, '$."Time Series (Daily)"')) AS date_key FROM ok)
@@ -253,6 +254,9 @@ SELECT symbol, output_size, fetched_at, date_key,
        )}
 FROM k"""
 
+
+_FLAT = _flat_sql("vendor_responses")
+
 FLATTEN_PAYLOADS_SQL = f"""
 SELECT symbol, fetched_at, date_key, "timestamp", {", ".join(f"{n}_text" for n in _FIELDS)} FROM ({_FLAT})"""
 
@@ -261,14 +265,18 @@ def _num(text: str) -> str:
     return f"TRY_CAST(nullif(regexp_replace({text}, '[^0-9.]', '', 'g'), '') AS DOUBLE)"
 
 
-_PARSED = f"""
+def _parsed_sql(source: str) -> str:
+    return f"""
 SELECT symbol, output_size, fetched_at, date_key, "timestamp",
        {", ".join(f"{_num(f'{p}_text')} AS {p}" for p in PRICE_COLUMNS)},
        TRY_CAST(trunc({_num("volume_text")}) AS BIGINT) AS volume,
        bool_or(adj_close_text IS NOT NULL) OVER (PARTITION BY symbol, output_size, fetched_at) AS carries_adj,
        count(*) FILTER (WHERE "timestamp" IS NULL OR TRY_CAST(trunc({_num("volume_text")}) AS BIGINT) IS NULL)
          OVER (PARTITION BY symbol, output_size, fetched_at) AS bad
-FROM ({_FLAT})"""
+FROM ({_flat_sql(source)})"""
+
+
+_PARSED = _parsed_sql("vendor_responses")
 
 PARSE_PRICE_STRINGS_SQL = f"""
 SELECT symbol, fetched_at, date_key, "timestamp", {", ".join(PRICE_COLUMNS)}, volume FROM ({_PARSED})"""
@@ -286,16 +294,62 @@ SELECT ok.symbol, ok.fetched_at, coalesce(entries, 0) AS entries, coalesce(bad_e
        coalesce(bad_entries, 0) = 0 AS accepted
 FROM ok LEFT JOIN e USING (symbol, output_size, fetched_at)"""
 
-_KEPT = f"""
+def _kept_sql(source: str) -> str:
+    return f"""
 SELECT symbol AS ticker, "timestamp", {", ".join(f"{sql_round2(p)} AS {p}" for p in PRICE_COLUMNS)},
        volume, fetched_at, output_size
-FROM ({_PARSED})
+FROM ({_parsed_sql(source)})
 WHERE bad = 0 AND {" AND ".join(f"{p} IS NOT NULL AND {p} > 0 AND {p} < 10000" for p in ("open", "high", "low", "close"))}
   AND (NOT carries_adj OR (adj_close IS NOT NULL AND adj_close > 0 AND adj_close < 10000))"""
 
+
+_KEPT = _kept_sql("vendor_responses")
+
 FILTER_INGEST_PRICES_SQL = f"""
 SELECT ticker, "timestamp", {", ".join(PRICE_COLUMNS)}, volume, fetched_at FROM ({_KEPT})"""
 
+def _snapshot_key_sql(symbol: str, size: str) -> str:
+    return f"md5({symbol} || '_[(''output_size'', ''' || {size} || ''')]')"
+
+
+VENDOR_INGEST_SQL = f"""
+WITH sym AS (SELECT DISTINCT symbol FROM tracked_symbols WHERE symbol IS NOT NULL),
+fresh AS (SELECT * FROM snapshot_bars WHERE output_size = 'compact' AND fetched_at > {FRESH_AFTER}),
+newest AS (SELECT symbol, max(fetched_at) AS fetched_at FROM fresh GROUP BY symbol),
+snap AS (SELECT f.symbol AS ticker, f."timestamp", {", ".join(f"f.{p}" for p in PRICE_COLUMNS)}, f.volume
+         FROM fresh f JOIN newest n ON f.symbol = n.symbol AND f.fetched_at = n.fetched_at
+         WHERE f.symbol IN (SELECT symbol FROM sym)),
+need AS (SELECT symbol FROM sym WHERE symbol NOT IN (SELECT symbol FROM newest)),
+landed AS (SELECT * FROM vendor_responses WHERE output_size = 'compact' AND fetched_at <= {AS_OF}),
+latest AS (SELECT symbol, max(fetched_at) AS fetched_at FROM landed GROUP BY symbol),
+chosen AS (SELECT l.* FROM landed l JOIN latest t ON l.symbol = t.symbol AND l.fetched_at = t.fetched_at
+           WHERE l.symbol IN (SELECT symbol FROM need)),
+bars AS (SELECT ticker, "timestamp", {", ".join(PRICE_COLUMNS)}, volume FROM snap
+         UNION ALL
+         SELECT ticker, "timestamp", {", ".join(PRICE_COLUMNS)}, volume FROM ({_kept_sql("chosen")}))
+SELECT * FROM bars WHERE "timestamp" <= {AS_OF}"""
+
+SNAPSHOT_PUT_SQL = f"""
+WITH replies AS (SELECT DISTINCT ON (symbol, output_size, fetched_at) * FROM vendor_responses),
+latest AS (SELECT symbol, output_size, max(fetched_at) AS fetched_at FROM replies GROUP BY ALL),
+facts AS (SELECT symbol, output_size, fetched_at, {_STATUS} AS status FROM replies),
+bad AS (SELECT symbol, output_size, fetched_at, max(bad) AS bad FROM ({_PARSED}) GROUP BY ALL),
+usable AS (SELECT l.symbol, l.output_size, l.fetched_at, {_snapshot_key_sql("l.symbol", "l.output_size")} AS snapshot_key
+           FROM latest l JOIN facts f USING (symbol, output_size, fetched_at)
+           LEFT JOIN bad b USING (symbol, output_size, fetched_at)
+           WHERE f.status = 'ok' AND coalesce(b.bad, 0) = 0),
+stored AS (SELECT snapshot_key, max(fetched_at) AS stored_at FROM snapshot_bars GROUP BY snapshot_key),
+winners AS (SELECT u.* FROM usable u LEFT JOIN stored s USING (snapshot_key)
+            WHERE s.stored_at IS NULL OR u.fetched_at > s.stored_at),
+new_rows AS (SELECT w.snapshot_key, k.ticker AS symbol, k.output_size, k.fetched_at, k."timestamp",
+                    {", ".join(f"k.{p}" for p in PRICE_COLUMNS)}, k.volume
+             FROM ({_KEPT}) k JOIN winners w
+               ON k.ticker = w.symbol AND k.output_size = w.output_size AND k.fetched_at = w.fetched_at)
+SELECT snapshot_key, symbol, output_size, fetched_at, "timestamp", {", ".join(PRICE_COLUMNS)}, volume
+FROM snapshot_bars WHERE snapshot_key NOT IN (SELECT snapshot_key FROM winners)
+UNION ALL
+SELECT * FROM new_rows"""
+
 # --- snapshot store -------------------------------------------------------------
 
 FRESH_SNAPSHOTS_SQL = f"SELECT * FROM snapshot_bars WHERE fetched_at > {FRESH_AFTER}"
