@@ -60,8 +60,9 @@ def detector_frame(
 
     ``featured`` comes from :func:`barwise.operators.features.build_features_positioned`.
     Adds ``price_ma_20``, ``price_std_20``, ``z_score``, ``_volume_ma`` and
-    ``_volume_ratio`` (the recomputed volume mean and ratio). Featured rows get
-    fresh dense positions, chunked with a halo of ``window - 1`` rows.
+    ``_volume_ratio`` (the recomputed volume mean and ratio). The featured
+    rows are renumbered densely (their feature-stage chunks serve as position
+    buckets) and chunked again with a halo of ``window - 1`` rows.
     """
     keys = list(keys)
     rows = with_positions(featured.drop(POS), keys, order_col="timestamp", bucket=F.col(CHUNK)).drop(CHUNK)

@@ -91,24 +91,31 @@ def indicator_frame(
     short, long_ = periods
     rows = with_chunks(clean, halo=max(LOOKBACK_ROWS, long_), chunk_rows=chunk_rows)
     w = chunk_window(keys)
-    close, prev_close = F.col("close"), F.lag("close", 1).over(w)
-
+    close = F.col("close")
+    # window values first, each computed once; the formulas below only read columns
     rows = rows.withColumns(
         {
-            "daily_return": div(close, prev_close) - 1,
-            "log_return": ln_ratio(close, prev_close),
-            "typical_price": (F.col("high") + F.col("low") + close) / 3,
-            f"returns_{short}d": div(close, F.lag("close", short).over(w)) - 1,
-            f"returns_{long_}d": div(close, F.lag("close", long_).over(w)) - 1,
+            "_prev_close": F.lag("close", 1).over(w),
+            f"_close_{short}": F.lag("close", short).over(w),
+            f"_close_{long_}": F.lag("close", long_).over(w),
             f"volume_ma_{short}": rolling(F.avg, "volume", short, rows_frame(w, short)),
             f"volume_ma_{long_}": rolling(F.avg, "volume", long_, rows_frame(w, long_)),
-            "high_low_range": div(F.col("high") - F.col("low"), close) * 100,
             f"high_{short}d": rolling(F.max, "high", short, rows_frame(w, short)),
             f"low_{short}d": rolling(F.min, "low", short, rows_frame(w, short)),
+        }
+    )
+    rows = rows.withColumns(
+        {
+            "daily_return": div(close, "_prev_close") - 1,
+            "log_return": ln_ratio(close, F.col("_prev_close")),
+            "typical_price": (F.col("high") + F.col("low") + close) / 3,
+            f"returns_{short}d": div(close, f"_close_{short}") - 1,
+            f"returns_{long_}d": div(close, f"_close_{long_}") - 1,
+            "high_low_range": div(F.col("high") - F.col("low"), close) * 100,
             "day_of_week": F.weekday("timestamp"),
             "month": F.month("timestamp"),
         }
-    )
+    ).drop("_prev_close", f"_close_{short}", f"_close_{long_}")
     rows = rows.withColumns(
         {
             f"volatility_{short}d": rolling(F.stddev_samp, "daily_return", short, rows_frame(w, short)),
