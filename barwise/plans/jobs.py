@@ -360,6 +360,12 @@ def snapshot_store_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snap.snapshot_stats(_snapshots(spark, tables_dir))
 
 
+def tracked_snapshot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much history the store holds for each tracked symbol, against what
+    its requests promise."""
+    return snap.snapshot_coverage(read_table(spark, tables_dir, TRACKED_SYMBOLS), _snapshots(spark, tables_dir))
+
+
 # --- CSV files and unions ---------------------------------------------------------------
 
 

@@ -367,6 +367,23 @@ FROM snapshot_bars GROUP BY symbol
 UNION ALL
 SELECT 'total', NULL, count(DISTINCT symbol), count(DISTINCT snapshot_key), count(*) FROM snapshot_bars"""
 
+SNAPSHOT_COVERAGE_SQL = """
+WITH s AS (SELECT DISTINCT symbol FROM tracked_symbols WHERE symbol IS NOT NULL),
+k AS (SELECT snapshot_key, symbol, output_size, max(fetched_at) AS fetched_at,
+             min(CAST("timestamp" AS DATE)) AS first_date, max(CAST("timestamp" AS DATE)) AS last_date,
+             count(*) AS bar_rows, count(DISTINCT CAST("timestamp" AS DATE)) AS bar_dates,
+             count(DISTINCT CASE WHEN isodow("timestamp") <= 5 THEN CAST("timestamp" AS DATE) END) AS weekday_dates
+      FROM snapshot_bars GROUP BY snapshot_key, symbol, output_size),
+d AS (SELECT snapshot_key, unnest(generate_series(CAST(first_date AS TIMESTAMP), CAST(last_date AS TIMESTAMP),
+             INTERVAL 1 DAY)) AS day FROM k WHERE first_date IS NOT NULL),
+w AS (SELECT snapshot_key, count(*) FILTER (WHERE isodow(day) <= 5) AS weekdays_spanned FROM d GROUP BY snapshot_key)
+SELECT s.symbol, k.output_size, k.snapshot_key, k.fetched_at, k.first_date, k.last_date,
+       coalesce(k.bar_rows, 0) AS bar_rows, coalesce(k.bar_dates, 0) AS bar_dates, w.weekdays_spanned,
+       w.weekdays_spanned - k.weekday_dates AS missing_weekdays,
+       CASE WHEN k.output_size = 'compact' THEN 100 END AS promised_bars,
+       coalesce(k.bar_dates, 0) < CASE WHEN k.output_size = 'compact' THEN 100 END AS short_of_promise
+FROM s LEFT JOIN k USING (symbol) LEFT JOIN w USING (snapshot_key)"""
+
 # --- CSV lines --------------------------------------------------------------------
 
 _DATE_RE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"

@@ -93,6 +93,74 @@ def snapshot_stats(snapshots: DataFrame) -> DataFrame:
     )
 
 
+# A compact reply promises the latest 100 trading days; a full reply promises no length.
+COMPACT_BARS = 100
+# 1970-01-05 was a Monday; weekdays are counted from it.
+_MONDAY_EPOCH = "1970-01-05"
+
+
+def _weekdays_through(day: Column) -> Column:
+    """Weekdays from the Monday epoch up to and including ``day`` (negative
+    before the epoch), so the weekdays of ``[a, b]`` are ``f(b) - f(a - 1)``."""
+    k = F.datediff(day, F.lit(_MONDAY_EPOCH).cast("date"))
+    return F.floor(k / 7) * 5 + F.least(F.pmod(k, F.lit(7)), F.lit(4)) + 1
+
+
+def weekdays_between(first: Column, last: Column) -> Column:
+    """Weekdays (Monday to Friday) in the closed date range ``[first, last]``."""
+    return (_weekdays_through(last) - _weekdays_through(F.date_sub(first, 1))).cast("long")
+
+
+def snapshot_coverage(tracked: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per tracked symbol and stored snapshot: the dates the store holds against
+    the span they cover and the length the request promises.
+
+    ``weekdays_spanned`` counts Monday to Friday from the first to the last bar
+    date; ``missing_weekdays`` are those with no bar (exchange holidays
+    included). A compact snapshot promises ``COMPACT_BARS`` bar dates and is
+    ``short_of_promise`` below that. A tracked symbol with no snapshot gets one
+    row with no output size and zero bars.
+
+    Rows first collapse to one per snapshot and date, then to one per
+    snapshot, both with map-side partial aggregation; this counts distinct
+    dates without expanding every row once per distinct count.
+    """
+    snap_cols = ["snapshot_key", "symbol", "output_size"]
+    per_date = snapshots.groupBy(*snap_cols, F.to_date("timestamp").alias("_day")).agg(
+        F.max("fetched_at").alias("_fetched_at"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    day = F.col("_day")
+    per_key = per_date.groupBy(*snap_cols).agg(
+        F.max("_fetched_at").alias("fetched_at"),
+        F.min(day).alias("first_date"),
+        F.max(day).alias("last_date"),
+        F.sum("_rows").alias("bar_rows"),
+        F.count(day).alias("bar_dates"),
+        F.count(F.when(F.dayofweek(day).between(2, 6), day)).alias("_weekday_dates"),
+    )
+    spanned = weekdays_between(F.col("first_date"), F.col("last_date"))
+    promised = F.when(F.col("output_size") == "compact", F.lit(COMPACT_BARS).cast("long"))
+    return (
+        distinct_symbols(tracked)
+        .join(per_key, on="symbol", how="left")
+        .select(
+            "symbol",
+            "output_size",
+            "snapshot_key",
+            "fetched_at",
+            "first_date",
+            "last_date",
+            F.coalesce(F.col("bar_rows"), F.lit(0)).cast("long").alias("bar_rows"),
+            F.coalesce(F.col("bar_dates"), F.lit(0)).cast("long").alias("bar_dates"),
+            spanned.alias("weekdays_spanned"),
+            (spanned - F.col("_weekday_dates")).cast("long").alias("missing_weekdays"),
+            promised.alias("promised_bars"),
+            (F.coalesce(F.col("bar_dates"), F.lit(0)) < promised).alias("short_of_promise"),
+        )
+    )
+
+
 def snapshots_from_bars(bars: DataFrame) -> DataFrame:
     """Snapshot rows from parsed vendor bars (``ticker``, ``output_size``, ``fetched_at``)."""
     return bars.select(
