@@ -177,6 +177,40 @@ def find_anomalies(
     return rank_alerts(alerts, keys) if ranked else alerts
 
 
+def alert_changes(before: DataFrame, after: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
+    """Alerts that appeared, disappeared or changed type between two alert sets
+    of the same tickers, one row per (key, timestamp) that differs.
+
+    ``change`` is ``appeared`` (only in ``after``), ``disappeared`` (only in
+    ``before``) or ``retyped`` (in both with another type); the old and new
+    type and severity sit beside it. Bars whose alert kept its type are left
+    out even if the severity moved. A full outer join on (key, timestamp)
+    spreads the work over every alert, not over tickers.
+    """
+    keys = list(keys)
+    on = [*keys, "timestamp"]
+
+    def side(alerts: DataFrame, prefix: str) -> DataFrame:
+        return alerts.select(
+            *on,
+            F.col("anomaly_type").alias(f"{prefix}_type"),
+            F.col("severity").alias(f"{prefix}_severity"),
+            F.lit(True).alias(f"_{prefix}"),
+        )
+
+    joined = side(before, "old").join(side(after, "new"), on=on, how="full_outer")
+    change = (
+        F.when(F.col("_old").isNull(), "appeared")
+        .when(F.col("_new").isNull(), "disappeared")
+        .when(F.col("old_type") != F.col("new_type"), "retyped")
+    )
+    return (
+        joined.withColumn("change", change)
+        .filter(F.col("change").isNotNull())
+        .select(*on, "change", "old_type", "new_type", "old_severity", "new_severity")
+    )
+
+
 def _detector_sql(features_sql: str) -> str:
     from barwise.functions.sqltext import sql_div, sql_rolling
 
@@ -224,3 +258,12 @@ def _import_features_sql() -> str:
 DETECTOR_FRAME_SQL = _detector_sql(_import_features_sql())
 # Reference SQL (DuckDB) of find_anomalies over the landed price_bars table.
 FIND_ANOMALIES_SQL = _anomalies_sql(DETECTOR_FRAME_SQL)
+
+
+def anomalies_sql_over(source: str) -> str:
+    """Reference SQL (DuckDB) of the whole chain over ``source``, a table name or
+    a parenthesised query with the landed-bar columns."""
+    from barwise.operators.clean import _clean_sql
+    from barwise.operators.features import _features_sql
+
+    return _anomalies_sql(_detector_sql(_features_sql(_clean_sql(source, "seq"))))

@@ -35,12 +35,14 @@ def run_chain(
     require_adj_close=True,
     first_by="seq",
     stage_dir: str | None = None,
+    ranked: bool = True,
 ) -> ChainResult:
     """Clean ``raw`` bars, derive indicators and detect anomalies.
 
     With ``stage_dir``, the clean and featured stages are written there as
     Parquet and read back, so several consumers of a stage (reports, counts,
-    loads) scan a stored table instead of recomputing the chain.
+    loads) scan a stored table instead of recomputing the chain. Without
+    ``ranked`` the alerts come unordered, for consumers that join or group them.
     """
     rows = chunk_rows or chunk_rows_of(raw.sparkSession) or DEFAULT_CHUNK_ROWS
     clean_pos = clean_bars_positioned(raw, first_by=first_by, require_adj_close=require_adj_close)
@@ -49,5 +51,5 @@ def run_chain(
     featured_pos = build_features_positioned(clean_pos, require_adj_close=require_adj_close, chunk_rows=rows)
     if stage_dir:
         featured_pos = write_table(featured_pos, os.path.join(stage_dir, "featured"))
-    alerts = find_anomalies(featured_pos, thresholds, chunk_rows=rows)
+    alerts = find_anomalies(featured_pos, thresholds, chunk_rows=rows, ranked=ranked)
     return ChainResult(clean=clean_pos.drop(POS), featured=featured_pos.drop(POS, CHUNK), alerts=alerts)

@@ -19,6 +19,7 @@ from barwise.functions.exprs import PRICE_COLUMNS, ntz_literal
 from barwise.operators import audit, clean, reports
 from barwise.operators.anomalies import (
     Thresholds,
+    alert_changes,
     detector_frame,
     price_spikes,
     vwap_divergences,
@@ -237,6 +238,30 @@ def vwap_divergence_bars(spark: SparkSession, tables_dir: str, thresholds: Thres
     )
 
 
+def alert_changes_since(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """What the bars landed after ``cutoff`` changed in the alert log: for each
+    ticker that received such bars, the alerts that appeared, disappeared or
+    changed type against a run over the bars landed by the cut-off.
+
+    Every stage works per ticker, so both runs start from the touched tickers'
+    bars only; the untouched tickers' alerts cannot change. Each run stores its
+    clean and featured stages, as the batch chain does.
+    """
+    raw = _bars(spark, tables_dir)
+    limit = ntz_literal(cutoff)
+    touched = raw.filter(F.col("landed_at") > limit).select("ticker").filter(F.col("ticker").isNotNull()).distinct()
+    bars = raw.join(touched, on="ticker", how="left_semi")
+    rows = chunk_rows_of(spark)
+    before = run_chain(
+        bars.filter(F.col("landed_at") <= limit),
+        chunk_rows=rows,
+        stage_dir=run_dir(spark, "alert-changes-before"),
+        ranked=False,
+    ).alerts
+    after = run_chain(bars, chunk_rows=rows, stage_dir=run_dir(spark, "alert-changes-after"), ranked=False).alerts
+    return alert_changes(before, after)
+
+
 # --- reports --------------------------------------------------------------------
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from barwise.functions.exprs import PRICE_COLUMNS
 from barwise.functions.sqltext import sql_nan_null, sql_round2
-from barwise.operators.anomalies import DETECTOR_FRAME_SQL, FIND_ANOMALIES_SQL
+from barwise.operators.anomalies import DETECTOR_FRAME_SQL, FIND_ANOMALIES_SQL, anomalies_sql_over
 from barwise.operators.clean import CLEAN_BARS_SQL
 from barwise.operators.features import BUILD_FEATURES_SQL, INDICATORS_SQL
 
@@ -218,6 +218,20 @@ INCREMENTAL_REFRESH_SQL = f"""
 SELECT * FROM ({FIND_ANOMALIES_SQL})
 WHERE ticker IN (SELECT ticker FROM price_bars WHERE landed_at > TIMESTAMP '2025-12-01 00:00:00')"""
 
+CUTOFF = "TIMESTAMP '2025-12-01 00:00:00'"
+_TOUCHED = f"(SELECT DISTINCT ticker FROM price_bars WHERE landed_at > {CUTOFF} AND ticker IS NOT NULL)"
+ALERT_CHANGES_SQL = f"""
+WITH o AS (SELECT ticker, "timestamp", anomaly_type, severity
+           FROM ({anomalies_sql_over(f"(SELECT * FROM price_bars WHERE landed_at <= {CUTOFF})")})
+           WHERE ticker IN {_TOUCHED}),
+n AS (SELECT ticker, "timestamp", anomaly_type, severity FROM ({FIND_ANOMALIES_SQL}) WHERE ticker IN {_TOUCHED})
+SELECT coalesce(o.ticker, n.ticker) AS ticker, coalesce(o."timestamp", n."timestamp") AS "timestamp",
+       CASE WHEN o.ticker IS NULL THEN 'appeared' WHEN n.ticker IS NULL THEN 'disappeared' ELSE 'retyped' END
+           AS change,
+       o.anomaly_type AS old_type, n.anomaly_type AS new_type, o.severity AS old_severity, n.severity AS new_severity
+FROM o FULL JOIN n ON o.ticker = n.ticker AND o."timestamp" = n."timestamp"
+WHERE o.ticker IS NULL OR n.ticker IS NULL OR o.anomaly_type <> n.anomaly_type"""
+
 # --- vendor replies -----------------------------------------------------------
 
 _STATUS = """

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
-from conftest import bars_frame, flat_bars
+from conftest import bars_frame, flat_bars, weekdays
 from pyspark.sql import functions as F
 
-from barwise.operators.anomalies import find_anomalies
+from barwise.operators.anomalies import alert_changes, find_anomalies
 from barwise.operators.clean import clean_bars_positioned
 from barwise.operators.features import build_features_positioned
 from barwise.operators.sequence import CHUNK, POS, with_positions
@@ -113,3 +114,44 @@ def test_positions_are_dense_per_ticker(spark):
     for items in by_ticker.values():
         assert [p for _, p in sorted(items)] == list(range(len(items)))
     assert CHUNK not in clean_pos.columns
+
+
+def test_alert_changes_between_two_alert_sets(spark):
+    schema = "ticker string, timestamp timestamp_ntz, anomaly_type string, severity double"
+    days = weekdays(6)
+    before = [
+        ("A", days[0], "Price Spike", 4.0),  # unchanged
+        ("A", days[1], "Volume Shock", 6.0),  # only the severity moves
+        ("A", days[2], "VWAP Divergence", 2.5),  # becomes a price spike
+        ("A", days[3], "Volume Shock", 5.5),  # goes away
+        ("B", days[0], "Price Spike", 3.5),  # same timestamp, other ticker
+    ]
+    after = [
+        ("A", days[0], "Price Spike", 4.0),
+        ("A", days[1], "Volume Shock", 9.0),
+        ("A", days[2], "Price Spike", 3.2),
+        ("A", days[4], "Volume Shock", 5.1),  # new
+        ("B", days[0], "Price Spike", 3.5),
+        ("C", days[5], "VWAP Divergence", 2.1),  # a ticker with no earlier alerts
+    ]
+    got = alert_changes(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema)).collect()
+    assert sorted((r.ticker, r.timestamp, r.change, r.old_type, r.new_type) for r in got) == [
+        ("A", days[2], "retyped", "VWAP Divergence", "Price Spike"),
+        ("A", days[3], "disappeared", "Volume Shock", None),
+        ("A", days[4], "appeared", None, "Volume Shock"),
+        ("C", days[5], "appeared", None, "VWAP Divergence"),
+    ]
+
+
+def test_late_spike_appears_in_alert_changes(spark):
+    rows = flat_bars(40)
+    t, d, o, h, lo, c, v = rows[-1]
+    rows[-1] = (t, d, 130.0, 131.0, 129.0, 130.0, v)
+    raw = bars_frame(spark, rows)
+    landed = F.when(F.col("seq") == 40, F.lit(d + dt.timedelta(days=30))).otherwise(F.col("landed_at"))
+    late = raw.withColumn("landed_at", landed)
+    cutoff = d + dt.timedelta(days=1)
+    before = run_chain(late.filter(F.col("landed_at") <= F.lit(cutoff)), ranked=False).alerts
+    after = run_chain(late, ranked=False).alerts
+    got = [(r.change, r.new_type) for r in alert_changes(before, after).collect()]
+    assert got == [("appeared", "Price Spike")]
