@@ -440,8 +440,13 @@ def clean_union_of_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All landed CSV files cleaned together; per bar the first (file, line) wins."""
-    bars = _csv_scan(spark, tables_dir).bars
+    """All landed CSV files cleaned together; per bar the first (file, line) wins.
+
+    The parsed bars are stored as a stage first: cleaning reads them several
+    times (dedup, positions, cap statistics), and a stored table keeps the
+    text parsing out of those plans, parsed once instead of once per reader.
+    """
+    bars = _staged(_csv_scan(spark, tables_dir).bars, "csv_bars")
     order = F.struct("file_name", "line_no")
     return clean.clean_bars(bars, first_by=order, require_adj_close=F.col("has_adj_close"), keep=["has_adj_close"]).drop(
         "has_adj_close"
