@@ -407,13 +407,13 @@ def union_bar_sources_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return union_sources(spark, tables_dir).select(*BAR_COLUMNS, "source")
 
 
-def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+def union_sources(spark: SparkSession, tables_dir: str, csv_bars: DataFrame | None = None) -> DataFrame:
     """Landed, CSV and snapshot bars by column name, with their source and the
-    columns that order the deliveries of one bar."""
+    columns that order the deliveries of one bar. ``csv_bars`` replaces the
+    parse of the CSV lines, for callers that stored it."""
     landed = _bars(spark, tables_dir).select(*BAR_COLUMNS, "seq").withColumn("source", F.lit("landed"))
-    files = _csv_scan(spark, tables_dir).bars.select(*BAR_COLUMNS, "file_name", "line_no").withColumn(
-        "source", F.lit("csv")
-    )
+    parsed = csv_bars if csv_bars is not None else _csv_scan(spark, tables_dir).bars
+    files = parsed.select(*BAR_COLUMNS, "file_name", "line_no").withColumn("source", F.lit("csv"))
     stored = (
         _snapshots(spark, tables_dir)
         .withColumnRenamed("symbol", "ticker")
@@ -426,8 +426,9 @@ def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_union_of_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaning over the union of sources; per bar the landed delivery with the
     smallest seq wins, then the CSV line with the smallest (file, line), then
-    the newest snapshot."""
-    rows = union_sources(spark, tables_dir)
+    the newest snapshot. The parsed CSV bars are stored first, as in
+    :func:`clean_csv_files`."""
+    rows = union_sources(spark, tables_dir, csv_bars=_staged(_csv_scan(spark, tables_dir).bars, "csv_bars"))
     rank = F.when(F.col("source") == "landed", 0).when(F.col("source") == "csv", 1).otherwise(2)
     order = F.struct(
         rank.alias("source_rank"),
