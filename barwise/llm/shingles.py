@@ -28,7 +28,7 @@ def shingle_sets(texts: Sequence[bytes], width: int = SHINGLE_WORDS) -> tuple[np
     words = [text.lower().split() for text in texts]
     counts = np.array([len(w) for w in words], np.int64)
     flat = [w for of_text in words for w in of_text]
-    if not flat:
+    if not flat:  # also when there are no texts
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     hashes = pd.util.hash_array(np.array(flat, object), categorize=False)
     first = np.cumsum(counts) - counts
