@@ -11,15 +11,16 @@ Three machines are compiled from a model and composed with each input:
 
 The encoding is the shortest path in the tropical semiring (costs add along a
 path, the least total wins). Where the acceptor applies, one path is left and the
-search looks for it directly. No piece continues past a character into a
-new U+2581, so a text falls apart into units (a word with the spaces before it)
-that are composed one by one; results of recent units are reused.
+search looks for it directly. Where no piece of the model crosses a border, such as
+the one before a space or between a letter and a following mark, a text falls apart
+into units that are composed one by one; results of recent units are reused.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,6 @@ from pyspark.sql import functions as F
 from barwise.llm.common import read_corpus, slices
 from barwise.llm.pieces import SPACE, PieceTable, default_model, load_pieces
 
-UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 MAX_CACHED_UNITS = 400_000
 NEVER = float("inf")
 
@@ -78,11 +78,12 @@ class MergeBorders:
 
     def admits(self, left: str, right: str) -> bool:
         key = (left, right)
-        if key not in self._known:
+        known = self._known.get(key)
+        if known is None:
             if len(self._known) > 2_000_000:
                 self._known.clear()
-            self._known[key] = not self._crossed(left, right)
-        return self._known[key]
+            known = self._known[key] = not self._crossed(left, right)
+        return known
 
 
 class PieceTransducer:
@@ -93,18 +94,55 @@ class PieceTransducer:
         self._costs = {p: -table.scores[i] for p, i in self._ids.items()}
         self._byte_ids = table.byte_ids
         self._byte_cost = max(self._costs.values()) + 10.0  # dearer than any piece
-        self._reach: dict[str, int] = {}  # longest piece by first character
-        for piece in self._ids:
-            self._reach[piece[0]] = max(len(piece), self._reach.get(piece[0], 0))
+        self._longest = max(map(len, self._ids))
+        self._lengths = self._piece_lengths()
+        self._units = self._unit_pattern()
         self._borders = MergeBorders(self._costs) if merged else None
         self._text = [p.encode() if i not in table.special else b"" for i, p in enumerate(table.pieces)]
         for byte, i in enumerate(table.byte_ids):
             self._text[i] = bytes([byte])
 
+    def _piece_lengths(self) -> dict[str, tuple[int, ...]]:
+        """The lengths of the pieces that can begin at a place, the longest first, by the
+        up to three characters there."""
+        found: dict[str, set[int]] = {}
+        for piece in self._ids:
+            for size in (1, 2, 3):
+                found.setdefault(piece[:size], set())
+            found[piece[:3]].add(len(piece))
+        for start in sorted(found, key=len):
+            found[start] |= found.get(start[:-1], set())
+        return {start: tuple(sorted(lengths, reverse=True)) for start, lengths in found.items()}
+
+    def _unit_pattern(self) -> re.Pattern:
+        """Units that no piece reaches across: spaces and a word, or spaces, marks and the
+        word after them. Characters that some piece joins to a later mark count as marks."""
+        marks: set[str] = set()
+        pairs = {pair for piece in self._ids for pair in zip(piece, piece[1:], strict=False)}
+        if any(after == SPACE != before for before, after in pairs):
+            return re.compile("(?s).+")
+
+        def in_word(char: str) -> bool:
+            return bool(re.match(r"\w", char)) and char not in marks
+
+        while more := {a for a, b in pairs if in_word(a) and b != SPACE and not in_word(b)}:
+            marks |= more
+        listed = "".join(map(re.escape, sorted(marks | {"_"})))
+        word, mark = rf"[^\W{listed}]", rf"(?:[^\w{SPACE}]|[{listed}])"
+        return re.compile(f"{SPACE}*{word}+|{SPACE}*{mark}+{word}*|{SPACE}+")
+
+    def units(self, text: str) -> list[str]:
+        """Cut normalised text into units that are encoded on their own."""
+        return self._units.findall(text)
+
     def encode_unit(self, unit: str) -> tuple[int, ...]:
         """Piece ids of the shortest path over one unit."""
-        ids: list[int] = []
-        for piece in self._only_path(unit) if self._borders else self._least_path(unit):
+        path = self._only_path(unit) if self._borders else self._least_path(unit)
+        try:
+            return tuple([self._ids[piece] for piece in path])
+        except KeyError:  # some characters are read as bytes
+            ids: list[int] = []
+        for piece in path:
             if piece in self._ids:
                 ids.append(self._ids[piece])
             else:
@@ -117,27 +155,28 @@ class PieceTransducer:
         Longer pieces are tried first. A position without a way on is never
         entered again, so the work stays linear in the unit's length.
         """
-        size, admits = len(unit), self._borders.admits
+        size, costs, lengths, admits = len(unit), self._costs, self._lengths, self._borders.admits
         path: list[str] = []
         closed: set[int] = set()
-        at, end = 0, min(size, self._reach.get(unit[0], 1))
+        at, limit, last = 0, size, ""
         while at < size:
-            last = path[-1] if path and path[-1] in self._costs else None
-            while end > at:
-                piece = unit[at:end]
-                if piece in self._costs and end not in closed and (last is None or admits(last, piece)):
-                    break
-                end -= 1
-            if end == at and unit[at] not in self._reach:  # the byte arc
-                end = at + 1
-            if end > at:
-                path.append(unit[at:end])
-                at = end
-                end = min(size, at + self._reach.get(unit[at], 1)) if at < size else size
+            for length in lengths.get(unit[at : at + 3]) or lengths.get(unit[at : at + 2]) or lengths.get(unit[at], ()):
+                end = at + length
+                if end <= limit and end not in closed:
+                    piece = unit[at:end]
+                    if piece in costs and (not last or admits(last, piece)):
+                        path.append(piece)
+                        at, limit, last = end, size, piece
+                        break
             else:
-                closed.add(at)
-                end = at - 1
-                at -= len(path.pop())
+                if unit[at] in costs:  # no way on from here
+                    closed.add(at)
+                    limit = at - 1
+                    at -= len(path.pop())
+                    last = path[-1] if path and path[-1] in costs else ""
+                else:  # the byte arc
+                    path.append(unit[at])
+                    at, limit, last = at + 1, size, ""
         return path
 
     def _least_path(self, unit: str) -> list[str]:
@@ -145,7 +184,7 @@ class PieceTransducer:
         size = len(unit)
         cost, back = [0.0] + [NEVER] * size, [0] * (size + 1)
         for start in range(size):
-            for end in range(start + 1, min(size, start + self._reach.get(unit[start], 1)) + 1):
+            for end in range(start + 1, min(size, start + self._longest) + 1):
                 step = self._costs.get(unit[start:end], self._byte_cost if end == start + 1 else NEVER)
                 if cost[start] + step < cost[end]:
                     cost[end], back[end] = cost[start] + step, start
@@ -191,7 +230,7 @@ def encode_documents(
         for batch in slices(batches, 8_000_000):
             arrays, same = [], []
             for text in batch.column(1).to_pylist():
-                ids = [i for unit in UNIT.findall(normalise(text or "")) for i in units[unit]]
+                ids = list(chain.from_iterable(map(units.__getitem__, transducer.units(normalise(text or "")))))
                 same.append(transducer.decode(ids) == (text or ""))
                 arrays.append(np.array(ids, np.int32))
             ends = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
