@@ -72,7 +72,7 @@ def late_bar_audit(bars: DataFrame, chunk_rows: int | None = None) -> DataFrame:
     A re-delivery repeats a ``(ticker, timestamp)`` seen with a smaller ``seq``;
     a late row has a timestamp before that of some earlier-landed row of its
     ticker. The running maximum over landing order uses the chunked sequence,
-    bucketed by landing day, so a hot ticker is spread across tasks.
+    bucketed by ranges of ``seq``, so a hot ticker is spread across tasks.
     """
     from barwise.operators.sequence import DEFAULT_CHUNK_ROWS
 
@@ -81,7 +81,7 @@ def late_bar_audit(bars: DataFrame, chunk_rows: int | None = None) -> DataFrame:
     )
     keys = rows.groupBy("ticker", "timestamp").agg(F.count(F.lit(1)).alias("n"))
     repeats = keys.groupBy("ticker").agg(F.sum(F.col("n") - 1).alias("redeliveries"))
-    positioned = with_positions(rows, ["ticker"], order_col="seq", bucket=F.to_date("landed_at"))
+    positioned = with_positions(rows, ["ticker"], order_col="seq", bucket=F.floor(F.col("seq") / 65536))
     chunked = with_chunks(positioned, halo=0, chunk_rows=chunk_rows or DEFAULT_CHUNK_ROWS)
     running = with_running_max_before(chunked, ["ticker"], "timestamp", "_latest_before").filter(~F.col(HALO))
     delay_hours = F.timestamp_diff("MICROSECOND", F.col("timestamp"), F.col("landed_at")) / 3.6e9

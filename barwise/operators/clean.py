@@ -187,6 +187,8 @@ def clean_bars_positioned(
     """
     scope = list(scope)
     order_cols = [first_by] if isinstance(first_by, str) else []
+    if "adj_close" not in df.columns:
+        df, require_adj_close = df.withColumn("adj_close", F.lit(None).cast("double")), False
     rows = nans_to_nulls(df)
     rows = rows.select(
         *scope,
@@ -202,6 +204,8 @@ def clean_bars_positioned(
     # 1. missing values
     must = [*scope, *BAR_KEY, "open", "high", "low", "close", "volume"]
     rows = rows.na.drop(how="any", subset=must)
+    # the position pass adds this filter to one of its two reads; stating it here lets them share one
+    rows = rows.filter(F.to_date("timestamp").isNotNull())
     if isinstance(require_adj_close, bool):
         if require_adj_close:
             rows = rows.filter(F.col("adj_close").isNotNull())
@@ -237,9 +241,11 @@ def clean_bars(df: DataFrame, **kwargs) -> DataFrame:
     """Clean landed bars: the six steps above, one row per surviving bar.
 
     Returns ``ticker, timestamp, open, high, low, close, adj_close, volume (double),
-    is_clean``; landing columns such as ``seq`` are not returned.
+    is_clean``; landing columns such as ``seq`` are not returned, and ``adj_close`` only
+    where the input has it.
     """
-    return clean_bars_positioned(df, **kwargs).drop(POS)
+    cleaned = clean_bars_positioned(df, **kwargs).drop(POS)
+    return cleaned if "adj_close" in df.columns else cleaned.drop("adj_close")
 
 
 def _clean_sql(source: str, first_by: str, partition_extra: str = "") -> str:

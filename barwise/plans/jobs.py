@@ -29,7 +29,7 @@ from barwise.operators.clean import clean_bars_positioned
 from barwise.operators.features import build_features, build_features_positioned, indicator_frame
 from barwise.operators.sequence import chunk_rows_of
 from barwise.plans.chain import run_chain
-from barwise.sinks.files import run_dir, write_table
+from barwise.sinks.files import run_dir, write_csv, write_parquet, write_table
 from barwise.sources import snapshots as snap
 from barwise.sources import vendor
 from barwise.sources.csv_lines import scan_csv_lines
@@ -399,8 +399,11 @@ def _csv_scan(spark: SparkSession, tables_dir: str):
 
 
 def csv_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed raw bars of the good lines of the landed CSV files."""
-    return _csv_scan(spark, tables_dir).bars.drop("has_adj_close")
+    """Typed raw bars of the good lines of the landed CSV files; lines that do not parse
+    are stored in quarantine."""
+    scan = _csv_scan(spark, tables_dir)
+    write_parquet(scan.malformed, run_dir(spark, "csv-quarantine"))
+    return scan.bars.drop("has_adj_close")
 
 
 def union_bar_sources_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -446,12 +449,16 @@ def clean_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     The parsed bars are stored as a stage first: cleaning reads them several
     times (dedup, positions, cap statistics), and a stored table keeps the
     text parsing out of those plans, parsed once instead of once per reader.
+    Malformed lines go to quarantine, and the cleaned bars are also written as CSV.
     """
-    bars = _staged(_csv_scan(spark, tables_dir).bars, "csv_bars")
+    scan = _csv_scan(spark, tables_dir)
+    write_parquet(scan.malformed, run_dir(spark, "csv-quarantine"))
+    bars = _staged(scan.bars, "csv_bars")
     order = F.struct("file_name", "line_no")
-    return clean.clean_bars(bars, first_by=order, require_adj_close=F.col("has_adj_close"), keep=["has_adj_close"]).drop(
-        "has_adj_close"
-    )
+    cleaned = clean.clean_bars(bars, first_by=order, require_adj_close=F.col("has_adj_close"), keep=["has_adj_close"])
+    cleaned = _staged(cleaned.drop("has_adj_close"), "csv_clean")
+    write_csv(cleaned, run_dir(spark, "csv-clean-files"))
+    return cleaned
 
 
 def clean_csv_chunks(spark: SparkSession, tables_dir: str, chunksize: int = 100_000) -> DataFrame:

@@ -66,15 +66,15 @@ def _parse(text: Column, kind: str) -> tuple[Column, Column]:
 def scan_csv_lines(lines: DataFrame) -> CsvScan:
     """Parse landed CSV lines into typed raw bars under :data:`CSV_BAR_SCHEMA`.
 
-    Trailing carriage returns are removed; empty lines and repeated header
+    A file's first stored line is its header. Trailing carriage returns are removed; empty lines and repeated header
     lines are skipped. Good rows keep ``file_name`` and ``line_no`` (the
     arrival order) and carry ``has_adj_close``, whether their file has that
     column.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
     rows = lines.select("file_name", "line_no", "line", text.alias("_text"))
-    headers = rows.filter(F.col("line_no") == 1).select("file_name", F.col("_text").alias("_header"))
-    body = rows.filter(F.col("line_no") > 1).join(headers, on="file_name", how="inner")
+    headers = rows.groupBy("file_name").agg(F.min_by("_text", "line_no").alias("_header"))
+    body = rows.join(headers, on="file_name", how="inner")
     body = body.filter((F.col("_text") != "") & (F.col("_text") != F.col("_header")))
     names = F.split(F.col("_header"), ",", -1)
     fields = F.split(F.col("_text"), ",", -1)
