@@ -32,7 +32,7 @@ from barwise.plans.chain import run_chain
 from barwise.sinks.files import run_dir, write_csv, write_parquet, write_table
 from barwise.sources import snapshots as snap
 from barwise.sources import vendor
-from barwise.sources.csv_lines import scan_csv_lines
+from barwise.sources.csv_lines import read_csv_lines, scan_csv_lines
 from barwise.sources.tables import (
     CSV_LINES,
     PRICE_BARS,
@@ -444,14 +444,24 @@ def clean_union_of_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All landed CSV files cleaned together; per bar the first (file, line) wins.
+    """All landed CSV files cleaned together (see :func:`clean_csv_lines`)."""
+    return clean_csv_lines(read_table(spark, tables_dir, CSV_LINES))
+
+
+def clean_csv_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV bar files under ``path`` cleaned together (see :func:`clean_csv_lines`)."""
+    return clean_csv_lines(read_csv_lines(spark, path))
+
+
+def clean_csv_lines(lines: DataFrame) -> DataFrame:
+    """Clean bars from the lines of CSV files; per bar the first (file, line) wins.
 
     The parsed bars are stored as a stage first: cleaning reads them several
     times (dedup, positions, cap statistics), and a stored table keeps the
     text parsing out of those plans, parsed once instead of once per reader.
     Malformed lines go to quarantine, and the cleaned bars are also written as CSV.
     """
-    scan = _csv_scan(spark, tables_dir)
+    spark, scan = lines.sparkSession, scan_csv_lines(lines)
     write_parquet(scan.malformed, run_dir(spark, "csv-quarantine"))
     bars = _staged(scan.bars, "csv_bars")
     order = F.struct("file_name", "line_no")

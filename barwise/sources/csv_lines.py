@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions.exprs import PRICE_COLUMNS
+from barwise.operators.sequence import with_positions
 
 # The declared schema of a CSV bar line: column name and type.
 CSV_BAR_SCHEMA = (
@@ -43,6 +44,19 @@ class CsvScan:
     malformed: DataFrame
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, line_no, line`` of the text files under ``path`` (a file, folder or
+    pattern). Lines are numbered from 1 per file; a large file is read and numbered by blocks."""
+    rows = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
+    )
+    numbered = with_positions(rows, ["file_name"], order_col="_row", bucket=F.col("_block"), pos_col="_at")
+    return numbered.select("file_name", (F.col("_at") + 1).alias("line_no"), "line")
+
+
 def _is_null_text(text: Column) -> Column:
     return (text == "") | (F.lower(text) == "nan")
 
