@@ -8,6 +8,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add, or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +19,8 @@ from barwise.operators.clean import (
     BAR_KEY,
     capped_volume,
     dedup_bars,
-    filter_price_bounds,
-    nans_to_nulls,
     volume_stats,
+    within_price_bounds,
 )
 from barwise.operators.sequence import HALO, with_chunks, with_positions, with_running_max_before
 
@@ -28,41 +30,42 @@ BAR_COLUMNS = ("ticker", "timestamp", *PRICE_COLUMNS, "volume")
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """One row of step counts for one cleaning run over ``raw`` landed bars.
 
-    The steps are those of :func:`barwise.operators.clean.clean_bars`; each count
-    is an aggregate of one intermediate stage, evaluated as a scalar subquery.
+    The steps are those of :func:`barwise.operators.clean.clean_bars`. One aggregate over the
+    landed rows counts what is missing, and one over the first deliveries counts the later steps.
     """
-    spark = raw.sparkSession
-    cells = None
-    for f in raw.schema.fields:
-        c = F.col(f.name)
-        missing = c.isNull() | F.isnan(c) if f.dataType.typeName() in ("double", "float") else c.isNull()
-        term = F.count_if(missing)
-        cells = term if cells is None else cells + term
-    step1 = nans_to_nulls(raw).na.drop(how="any", subset=list(BAR_COLUMNS))
-    step2 = dedup_bars(step1.select("seq", *BAR_COLUMNS), keys=BAR_KEY, first_by="seq")
-    step3 = filter_price_bounds(step2, prices=PRICE_COLUMNS)
-    inverted = step3.select(F.count_if(F.col("high") < F.col("low"))).scalar()
-    stats = volume_stats(step3, ["ticker"])
-    capped = (
-        step3.join(stats, on="ticker", how="inner")
-        .select(F.count_if(capped_volume(F.col("volume"), F.col("_vol_mean"), F.col("_vol_sd")) != F.col("volume")))
-        .scalar()
-    )
+    missing = {
+        f.name: F.col(f.name).isNull() | F.isnan(f.name) if f.dataType.typeName() in ("double", "float") else F.col(f.name).isNull()
+        for f in raw.schema.fields
+    }
+    gap = reduce(or_, [missing[c] for c in BAR_COLUMNS])
+    landed = raw.agg(
+        F.struct(
+            F.count(F.lit(1)).alias("rows"),
+            reduce(add, [F.count_if(m) for m in missing.values()]).alias("missing_cells"),
+            F.count_if(gap).alias("missing_rows"),
+        )
+    ).scalar()
 
-    def count(df: DataFrame):
-        return df.select(F.count(F.lit(1))).scalar()
-
-    n0, n1, n2, n3 = count(raw), count(step1), count(step2), count(step3)
-    return spark.range(1).select(
-        n0.alias("input_rows"),
-        raw.select(cells).scalar().cast("long").alias("missing_cells"),
-        (n0 - n1).alias("missing_rows"),
-        (n1 - n2).alias("duplicate_rows"),
-        (n2 - n3).alias("out_of_bounds_rows"),
-        inverted.alias("inverted_rows"),
-        capped.alias("capped_rows"),
-        n3.alias("output_rows"),
-        (n0 - n3).alias("removed_rows"),
+    first = dedup_bars(raw.filter(~gap).select("seq", *BAR_COLUMNS), keys=BAR_KEY, first_by="seq")
+    first = first.withColumn("_bounded", within_price_bounds(PRICE_COLUMNS))
+    stats = volume_stats(first.filter("_bounded"), ["ticker"])
+    capped = capped_volume(F.col("volume"), F.col("_vol_mean"), F.col("_vol_sd")) != F.col("volume")
+    steps = first.join(stats, on="ticker", how="left").agg(
+        F.count(F.lit(1)).alias("first_rows"),
+        F.count_if("_bounded").alias("output_rows"),
+        F.count_if(F.col("_bounded") & (F.col("high") < F.col("low"))).alias("inverted_rows"),
+        F.count_if(F.col("_bounded") & capped).alias("capped_rows"),
+    )
+    return steps.select(
+        landed["rows"].alias("input_rows"),
+        landed["missing_cells"].alias("missing_cells"),
+        landed["missing_rows"].alias("missing_rows"),
+        (landed["rows"] - landed["missing_rows"] - F.col("first_rows")).alias("duplicate_rows"),
+        (F.col("first_rows") - F.col("output_rows")).alias("out_of_bounds_rows"),
+        "inverted_rows",
+        "capped_rows",
+        "output_rows",
+        (landed["rows"] - F.col("output_rows")).alias("removed_rows"),
     )
 
 

@@ -78,14 +78,18 @@ def dedup_bars(df: DataFrame, keys: Sequence[str] = BAR_KEY, first_by: str | Col
 def filter_price_bounds(
     df: DataFrame, lo: float = PRICE_FLOOR, hi: float = PRICE_CEILING, prices: Sequence[str] | None = None
 ) -> DataFrame:
-    """Keep rows whose every price is present and within ``[lo, hi]``; ``NaN`` and
-    infinities fall outside."""
-    prices = price_columns(df) if prices is None else list(prices)
+    """Keep the rows that are :func:`within_price_bounds`."""
+    return df.filter(within_price_bounds(price_columns(df) if prices is None else prices, lo, hi))
+
+
+def within_price_bounds(prices: Sequence[str], lo: float = PRICE_FLOOR, hi: float = PRICE_CEILING) -> Column:
+    """Whether every price is present and within ``[lo, hi]``; ``NaN`` and infinities fall
+    outside."""
     cond = F.lit(True)
     for p in prices:
         c = F.col(p)
         cond = cond & c.isNotNull() & ~F.isnan(c) & (c >= lo) & (c <= hi)
-    return df.filter(cond)
+    return cond
 
 
 def repair_high_low(df: DataFrame) -> DataFrame:
