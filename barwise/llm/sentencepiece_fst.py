@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -31,6 +32,8 @@ from barwise.llm.common import read_corpus, slices
 from barwise.llm.pieces import SPACE, PieceTable, default_model, load_pieces
 
 MAX_CACHED_UNITS = 400_000
+MAX_CACHED_LENGTH = 64  # longer units seldom come again
+MAX_CACHED_BORDERS = 500_000
 NEVER = float("inf")
 
 
@@ -80,7 +83,7 @@ class MergeBorders:
         key = (left, right)
         known = self._known.get(key)
         if known is None:
-            if len(self._known) > 2_000_000:
+            if len(self._known) >= MAX_CACHED_BORDERS:
                 self._known.clear()
             known = self._known[key] = not self._crossed(left, right)
         return known
@@ -207,12 +210,22 @@ class _UnitIds(dict):
         self._encode = transducer.encode_unit
 
     def __missing__(self, unit: str) -> tuple[int, ...]:
-        if len(self) >= MAX_CACHED_UNITS:
-            self.clear()
-        self[unit] = ids = self._encode(unit)
+        ids = self._encode(unit)
+        if len(unit) <= MAX_CACHED_LENGTH:
+            if len(self) >= MAX_CACHED_UNITS:
+                self.clear()
+            self[unit] = ids
         return ids
 
 
+@lru_cache(maxsize=1)
+def _compiled(table: PieceTable, merged: bool) -> tuple[PieceTransducer, _UnitIds]:
+    """The transducer of a model and its recent units, shared by all tasks that one
+    Python worker runs."""
+    transducer = PieceTransducer(table, merged)
+    return transducer, _UnitIds(transducer)
+
+
 def encode_documents(
     docs: DataFrame, table: PieceTable, merged: bool = True, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -225,8 +238,7 @@ def encode_documents(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = PieceTransducer(table, merged)
-        units = _UnitIds(transducer)
+        transducer, units = _compiled(table, merged)
         for batch in slices(batches, 8_000_000):
             arrays, same = [], []
             for text in batch.column(1).to_pylist():
