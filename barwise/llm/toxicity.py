@@ -1,15 +1,15 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts become TF-IDF vectors over the terms that the labels single out: whole
-words, and the first letters of longer words, which cover inflected and
-compound forms. A document's score is a vote of its nearest labelled examples by
-exact cosine, each weighted by its closeness, put on a probability scale with a
-logistic curve fitted to votes on the examples themselves (each left out of its own).
+Texts become TF-IDF vectors over all their terms: whole words, and the first letters
+of longer words, which cover inflected and compound forms. The weight of a term grows
+with what the labels say about it, but never falls below its plain TF-IDF weight. A
+document's score is a vote of its nearest labelled examples by cosine, each weighted by
+its closeness, put on a probability scale with a logistic curve fitted to votes on the
+examples themselves (each left out of its own).
 
-The examples sit in an inverted index whose postings are cut into blocks. Every
-block keeps the largest weight per term, which bounds what any example in it can
-score; a search opens only blocks whose bound reaches the current k-th best, so
-it is exact without scoring every example.
+The examples sit in blocks of similar texts. Every block keeps the largest weight per
+common term, which bounds what any example in it can score; a search opens only
+blocks whose bound reaches the current k-th best, so it finds the same examples as a full scan.
 
 Examples are a sample of at most ``MAX_EXAMPLES`` labelled documents, so the index
 has a fixed size. Document frequencies cover all documents.
@@ -20,8 +20,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,11 @@ from pyspark.sql import functions as F
 from barwise.llm.common import read_corpus, slices, stored
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 4_096
 NEIGHBOURS = 15
-BLOCK = 64
+BLOCK = 128
+COMMON_SHARE = 1 / 16  # of the examples; terms in more of them are multiplied as a matrix
+QUERIES = 128  # texts searched for at once
+FREQUENT_SHARE = 1 / 1000  # of the documents; tasks know the frequency of such terms and of the examples' terms
 PREFIX = 4
 HELD_OUT_FOLDS = 5
 WORD = re.compile(r"\w+")
@@ -53,73 +56,119 @@ def held_out(doc_id: str | Column) -> Column:
 
 @dataclass
 class BlockMaxIndex:
-    """Unit vectors of labelled examples by term, in blocks of ``BLOCK`` examples."""
+    """Vectors of labelled examples, in blocks of ``BLOCK`` similar examples.
+
+    Weights of common terms form a matrix, those of other terms lie in postings by term.
+    """
 
     doc_ids: list
     labels: np.ndarray
-    postings: list[tuple[np.ndarray, np.ndarray]]
+    order: np.ndarray  # the example at each place of the blocks
+    column: np.ndarray  # of each term in the matrix, -1 for terms in postings
+    common: np.ndarray
     block_max: np.ndarray
+    starts: np.ndarray
+    places: np.ndarray
+    weights: np.ndarray
 
     @classmethod
     def build(cls, doc_ids: Sequence, labels: Sequence[int], vectors: Sequence[dict[int, float]], terms: int):
-        blocks = max(1, -(-len(vectors) // BLOCK))
-        by_term: list[list[tuple[int, float]]] = [[] for _ in range(terms)]
-        block_max = np.zeros((terms, blocks))
-        for example, vector in enumerate(vectors):
-            for term, weight in vector.items():
-                by_term[term].append((example, weight))
-                block_max[term, example // BLOCK] = max(block_max[term, example // BLOCK], weight)
-        postings = [(np.array([e for e, _ in p], np.int64), np.array([w for _, w in p])) for p in by_term]
-        return cls(list(doc_ids), np.asarray(labels, float), postings, block_max)
-
-    def nearest(self, vector: dict[int, float], k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of largest positive cosine and their cosines; ties go
-        to the earlier example."""
-        terms, weights = list(vector), np.array(list(vector.values()))
-        bound = weights @ self.block_max[terms] + 1e-9 if terms else np.zeros(0)
-        order = np.argsort(-bound, kind="stable")
-        found, scores, least, at, step = np.zeros(0, np.int64), np.zeros(0), 1e-9, 0, 4
-        while at < len(order) and bound[order[at]] >= least:
-            open_blocks = np.zeros(len(bound), bool)
-            open_blocks[[b for b in order[at : at + step] if bound[b] >= least]] = True
-            total = np.zeros(len(self.labels))
-            for term, weight in vector.items():
-                examples, values = self.postings[term]
-                inside = open_blocks[examples // BLOCK]
-                total[examples[inside]] += weight * values[inside]
-            if without >= 0:
-                total[without] = 0.0
-            new = np.flatnonzero(total >= least)
-            found, scores = np.concatenate([found, new]), np.concatenate([scores, total[new]])
-            best = np.lexsort((found, -scores))[:k]
-            found, scores = found[best], scores[best]
-            if len(found) == k:
-                least = scores[-1]
-            at, step = at + step, step * 4
-        return found, scores
+        example = np.repeat(np.arange(len(vectors)), [len(v) for v in vectors])
+        term = np.array([t for v in vectors for t in v], np.int64)
+        weight = np.array([w for v in vectors for w in v.values()], np.float32)
+        return cls.of_entries(doc_ids, labels, example, term, weight, terms)
+
+    @classmethod
+    def of_entries(cls, doc_ids: Sequence, labels: Sequence[int], example, term, weight, terms: int):
+        """Build from parallel arrays of example, term and weight."""
+        size = len(doc_ids)
+        held = np.bincount(term, minlength=terms)
+        frequent = np.flatnonzero(held > size * COMMON_SHARE)
+        column = np.full(terms, -1, np.int32)
+        column[frequent] = np.arange(len(frequent))
+        inside = column[term] >= 0
+        blocks = -(-size // BLOCK)
+        common = np.zeros((blocks * BLOCK, len(frequent)), np.float32)
+        common[example[inside], column[term[inside]]] = weight[inside]
+        _, axes = np.linalg.eigh(common.T @ common)
+        sides = common[:size] @ axes[:, ::-1][:, :8]
+        sides = sides > np.median(sides, axis=0) if size else sides
+        order = np.lexsort(sides.T[::-1]) if sides.size else np.arange(size)
+        common[:size] = common[order]
+        place = np.empty(size, np.int32)
+        place[order] = np.arange(size)
+        rare = np.flatnonzero(~inside)
+        rare = rare[np.argsort(term[rare], kind="stable")]
+        starts = np.concatenate([[0], np.cumsum(np.where(column < 0, held, 0))])
+        block_max = common.reshape(blocks, BLOCK, len(frequent)).max(axis=1)
+        postings = place[example[rare]], weight[rare].astype(np.float32)
+        return cls(list(doc_ids), np.asarray(labels, float), order, column, common, block_max, starts, *postings)
+
+    def _rare(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the terms in postings add to the score of each place."""
+        first, size = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+        at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+        return np.bincount(self.places[at], np.repeat(weights, size) * self.weights[at], len(self.common))
+
+    def nearest_of(self, vectors: Sequence[tuple[np.ndarray, np.ndarray]], k: int, without: Sequence[int] = ()):
+        """``nearest`` for several vectors of terms and weights; ``without`` names an
+        example to leave out for each."""
+        if not self.doc_ids:
+            return [(np.zeros(0, np.int64), np.zeros(0)) for _ in vectors]
+        scores = np.zeros((len(vectors), len(self.common)), np.float32)
+        queries = np.zeros((len(vectors), self.common.shape[1]), np.float32)
+        for i, (terms, weights) in enumerate(vectors):
+            column = self.column[terms]
+            queries[i, column[column >= 0]] = weights[column >= 0]
+            scores[i] = self._rare(terms[column < 0], weights[column < 0])
+        scores[:, len(self.order) :] = -np.inf
+        if len(without):
+            scores[np.arange(len(vectors)), np.argsort(self.order)[np.asarray(without)]] = -np.inf
+        blocks = scores.reshape(len(vectors), -1, BLOCK)
+        bound = (blocks.max(axis=2) + queries @ self.block_max.T) * (1 + 1e-5) + 1e-6
+        opened = np.zeros(bound.shape, bool)
+
+        def open_blocks(wanted: np.ndarray) -> None:
+            for b in np.flatnonzero(wanted.any(axis=0)):
+                rows = np.flatnonzero(wanted[:, b])
+                blocks[rows, b] += queries[rows] @ self.common[b * BLOCK : (b + 1) * BLOCK].T
+            opened[wanted] = True
+
+        first = np.zeros(bound.shape, bool)
+        np.put_along_axis(first, np.argsort(-bound, axis=1)[:, : 1 + k // BLOCK * 2], True, axis=1)
+        open_blocks(first)
+        seen = np.where(opened[:, :, None], blocks, -np.inf).reshape(scores.shape)
+        least = -np.partition(-seen, min(k, seen.shape[1]) - 1, axis=1)[:, min(k, seen.shape[1]) - 1]
+        open_blocks((bound >= np.maximum(least, 1e-9)[:, None]) & ~opened)
+        blocks[~opened] = -np.inf
+        found = []
+        for row in scores:
+            best = np.argpartition(-row, k)[:k] if k < len(row) else np.arange(len(row))
+            best = best[row[best] > 1e-9]
+            best = best[np.lexsort((self.order[best], -row[best]))]
+            found.append((self.order[best], row[best].astype(float)))
+        return found
+
+    def nearest(self, vector: dict[int, float], k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` examples of largest positive cosine and their cosines."""
+        return self.nearest_of([(np.array(list(vector), np.int64), np.array(list(vector.values())))], k)[0]
 
 
 @dataclass
 class ToxicityModel:
-    """A fitted scorer: vocabulary, term weights, index and calibration."""
+    """The examples' ids and labels, and the calibration of their votes."""
 
-    idf: np.ndarray
-    index: BlockMaxIndex
-    base_rate: float  # of examples without any term
+    doc_ids: list
+    labels: np.ndarray
+    base_rate: float  # the toxic share of the examples
     slope: float = 1.0
     shift: float = 0.0
 
-    def vector(self, terms: Sequence[int], counts: Sequence[int]) -> dict[int, float]:
-        """The unit TF-IDF vector of term counts."""
-        weights = {t: (1 + math.log(c)) * self.idf[t] for t, c in zip(terms, counts, strict=True)}
-        norm = math.sqrt(sum(w * w for w in weights.values()))
-        return {t: w / norm for t, w in weights.items()} if norm else {}
-
     def vote(self, near: np.ndarray, cosines: np.ndarray) -> float:
         """The share of toxic neighbours as log odds. Each counts by its cosine over its
         distance, so examples that hardly resemble the text leave it at the base rate."""
         weights = cosines / (1.05 - np.minimum(cosines, 1.0))
-        share = (weights @ self.index.labels[near] + self.base_rate) / (weights.sum() + 1.0)
+        share = (weights @ self.labels[near] + self.base_rate) / (weights.sum() + 1.0)
         share = min(max(share, 1e-4), 1 - 1e-4)
         return math.log(share / (1 - share))
 
@@ -137,103 +186,127 @@ class ToxicityModel:
         if beta[0] > 0:
             self.slope, self.shift = float(beta[0]), float(beta[1])
 
-    def score(self, terms: Sequence[int], counts: Sequence[int]) -> tuple[float, list[dict]]:
+    def score(self, near: np.ndarray, cosines: np.ndarray) -> tuple[float, list[dict]]:
         """The probability that a text is toxic, and the nearest examples behind it."""
-        near, cosines = self.index.nearest(self.vector(terms, counts), NEIGHBOURS)
         if not len(near):
             return self.base_rate, []
         value = 1 / (1 + math.exp(-min(max(self.slope * self.vote(near, cosines) + self.shift, -30), 30)))
         evidence = [
-            {"doc_id": self.index.doc_ids[e], "cosine": float(c), "toxic": int(self.index.labels[e])}
+            {"doc_id": self.doc_ids[e], "cosine": min(float(c), 1.0), "toxic": int(self.labels[e])}
             for e, c in zip(near[:3], cosines[:3], strict=True)
         ]
         return value, evidence
 
 
+class TermNumbers(dict):
+    """The numbers of the terms of each word. Terms outside ``vocabulary`` get further
+    numbers; ``others`` holds their texts."""
+
+    def __init__(self, vocabulary: dict[str, int]):
+        self.vocabulary, self.new, self.others = vocabulary, {}, []
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        numbers = []
+        for term in word_terms(word):
+            number = self.vocabulary.get(term)
+            if number is None:
+                number = self.new.get(term)
+            if number is None:
+                number = self.new[term] = len(self.vocabulary) + len(self.others)
+                self.others.append(term)
+            numbers.append(number)
+        self[word] = numbers = tuple(numbers)
+        return numbers
+
+    def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of a text's terms and how often each occurs."""
+        if len(self) >= MAX_CACHED_WORDS:
+            self.clear()
+            self.new, self.others = {}, []
+        found = Counter(i for w in WORD.findall((text or "").lower()) for i in self[w])
+        return np.fromiter(found, np.int64, len(found)), np.fromiter(found.values(), np.int64, len(found))
+
+
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts holding each term, all and toxic ones, per batch."""
+    """Per batch and term: the texts that hold it, the examples among them, and the toxic ones."""
     for batch in slices(batches):
-        every, toxic = Counter(), Counter()
+        every, known, toxic = Counter(), Counter(), Counter()
         for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             terms = {t for w in set(WORD.findall((text or "").lower())) for t in word_terms(w)}
             every.update(terms)
+            if label is not None:
+                known.update(terms)
             if label:
                 toxic.update(terms)
-        rows = [(t, n, toxic[t]) for t, n in every.items()]
-        columns = list(zip(*rows, strict=True)) if rows else [(), (), ()]
-        types = (pa.string(), pa.int64(), pa.int64())
+        columns = [list(every), list(every.values()), [known[t] for t in every], [toxic[t] for t in every]]
+        types = (pa.string(), pa.int64(), pa.int64(), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["term", "n", "n_toxic"]
+            [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["term", "n", "known", "toxic"]
         )
 
 
-def telling_terms(examples: DataFrame, total: int, toxic: int, limit: int = MAX_TERMS) -> list[str]:
-    """Terms whose share of toxic texts is at least twice, or at most half, the
-    overall share, beyond chance; the strongest ``limit`` of them.
+def term_frequencies(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """``term, n, known, toxic``: documents, examples and toxic examples with each term."""
+    labelled = docs.join(F.broadcast(sample), "doc_id", "left").select("text", "toxic")
+    counts = labelled.mapInArrow(_frequencies, "term string, n bigint, known bigint, toxic bigint")
+    return counts.groupBy("term").agg(*(F.sum(c).alias(c) for c in ("n", "known", "toxic")))
 
-    ``examples`` has the columns ``text`` and ``toxic``.
-    """
-    if not 0 < toxic < total:
-        return []
-    rate = toxic / total
-    counts = examples.select("text", "toxic").mapInArrow(_frequencies, "term string, n bigint, n_toxic bigint")
-    counts = counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-    share = F.col("n_toxic") / F.col("n")
-    chi2 = F.pow(F.col("n_toxic") - F.col("n") * rate, 2) / (F.col("n") * rate * (1 - rate))
-    telling = counts.withColumn("chi2", chi2).filter(
-        (F.col("n") >= 5) & (F.col("chi2") >= 25.0) & ((share >= 2 * rate) | (share <= rate / 2))
-    )
-    return [r["term"] for r in telling.orderBy(F.desc("chi2"), "term").limit(limit).collect()]
 
+def label_factor(known: np.ndarray, toxic: np.ndarray, rate: float) -> np.ndarray:
+    """How much more a term weighs for what the labels say about it: 1 plus the log of
+    its likelihood ratio, so 1 for terms that are as often toxic as any."""
+    if not 0 < rate < 1:
+        return np.ones(len(known))
+    clean = known - toxic
+    with np.errstate(divide="ignore", invalid="ignore"):
+        ratio = np.where(toxic > 0, toxic * np.log(toxic / known / rate), 0.0)
+        ratio += np.where(clean > 0, clean * np.log(clean / known / (1 - rate)), 0.0)
+    return 1 + np.log1p(np.maximum(ratio, 0))
 
-def term_counts(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """``doc_id, terms, counts``: how often each vocabulary term is in each whole text."""
-    numbers = {t: i for i, t in enumerate(vocabulary)}
 
-    class Known(dict):
-        def __missing__(self, word: str) -> tuple[int, ...]:
-            if len(self) >= MAX_CACHED_WORDS:
-                self.clear()
-            self[word] = ids = tuple(numbers[t] for t in word_terms(word) if t in numbers)
-            return ids
+def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each example's terms, joined by spaces, and their counts."""
+    for batch in slices(batches):
+        found = [
+            Counter(t for w in WORD.findall((text or "").lower()) for t in word_terms(w))
+            for text in batch.column(2).to_pylist()
+        ]
+        terms = pa.array([" ".join(f) for f in found], pa.string())
+        counts = pa.array([list(f.values()) for f in found], pa.list_(pa.int32()))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], terms, counts], ["doc_id", "toxic", "terms", "counts"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Known()
-        for batch in slices(batches):
-            terms, counts = [], []
-            for text in batch.column(1).to_pylist():
-                found = Counter(i for w in WORD.findall((text or "").lower()) for i in known[w])
-                terms.append(sorted(found))
-                counts.append([found[t] for t in terms[-1]])
-            lists = [pa.array(c, pa.list_(pa.int32())) for c in (terms, counts)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *lists], ["doc_id", "terms", "counts"])
 
+def _groups(rows: Iterable, size: int = QUERIES) -> Iterator[list]:
+    rows = iter(rows)
+    while group := list(islice(rows, size)):
+        yield group
+
+
+def fit(docs: DataFrame, sample: DataFrame, vocabulary: dict[str, int], weights: np.ndarray):
+    """The scorer and the index of the sampled examples."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {id_type}, terms array<int>, counts array<int>")
-
-
-def fit(vectors: DataFrame, sample: DataFrame, terms: int) -> ToxicityModel:
-    """Fit the scorer to the term counts of all documents and the sampled labels."""
-    frequency, documents = np.zeros(terms), vectors.count()
-    for row in vectors.select(F.explode("terms").alias("t")).groupBy("t").count().collect():
-        frequency[row["t"]] = row["count"]
-    rows = vectors.join(F.broadcast(sample), "doc_id").orderBy("doc_id", "terms", "counts").limit(MAX_EXAMPLES).collect()
-    plain = [r["toxic"] for r in rows if not r["terms"]]
-    rows = [r for r in rows if r["terms"]]
-    model = ToxicityModel(
-        idf=np.log((1 + documents) / (1 + frequency)) + 1e-3,
-        index=BlockMaxIndex.build([], [], [], terms),
-        base_rate=(sum(plain) + 0.1) / (len(plain) + 1),
+    examples = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", "text")
+    examples = examples.mapInArrow(
+        _example_terms, f"doc_id {id_type}, toxic int, terms string, counts array<int>"
     )
-    labels = np.array([r["toxic"] for r in rows], float)
-    examples = [model.vector(r["terms"], r["counts"]) for r in rows]
-    model.index = BlockMaxIndex.build([r["doc_id"] for r in rows], labels, examples, terms)
-    tested = range(0, len(rows), max(1, len(rows) // 4000))
-    near = [model.index.nearest(examples[i], NEIGHBOURS, without=i) for i in tested]
-    votes = [model.vote(*n) if len(n[0]) else math.nan for n in near]
-    known = ~np.isnan(votes)
-    model.calibrate(np.array(votes)[known], labels[list(tested)][known])
-    return model
+    rows = examples.orderBy("doc_id", "terms", "counts").limit(MAX_EXAMPLES).toArrow()
+    doc_ids, labels = rows["doc_id"].to_pylist(), np.array(rows["toxic"].to_pylist(), float)
+    terms = [np.array([vocabulary[t] for t in str(x).split()], np.int32) for x in rows["terms"]]
+    sizes = [len(t) for t in terms]
+    example, term = np.repeat(np.arange(len(terms)), sizes), np.concatenate([np.zeros(0, np.int32), *terms])
+    counts = np.concatenate([np.zeros(0), *(c.flatten().to_numpy() for c in rows["counts"].chunks)])
+    weight = (1 + np.log(counts)) * weights[term]
+    weight /= np.sqrt(np.bincount(example, weight * weight, len(terms)))[example]
+    index = BlockMaxIndex.of_entries(doc_ids, labels, example, term, weight, len(vocabulary))
+    model = ToxicityModel(doc_ids, labels, (labels.sum() + 0.1) / (len(labels) + 1))
+    ends = np.cumsum(sizes)
+    votes, tested = [], range(0, len(terms), max(1, len(terms) // 4000))
+    for group in _groups(tested):
+        vectors = [(term[ends[i] - sizes[i] : ends[i]], weight[ends[i] - sizes[i] : ends[i]]) for i in group]
+        votes += [model.vote(*n) if len(n[0]) else math.nan for n in index.nearest_of(vectors, NEIGHBOURS, group)]
+    known = ~np.isnan(np.array(votes, float))
+    model.calibrate(np.array(votes, float)[known], labels[list(tested)][known])
+    return model, index
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
@@ -241,38 +314,86 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (1 or
     0; other values are ignored). Only labels of documents that are not held out are
-    learned from. ``evidence`` lists the nearest examples. A text without telling
-    terms, an empty or ``NULL`` one included, gets the toxic share of such examples.
-    Repeated rows are scored each; without labels of both kinds all scores are low.
+    learned from. ``evidence`` lists the nearest examples. A text that shares no term
+    with an example, an empty or ``NULL`` one included, gets the toxic share of the
+    examples. Repeated rows are scored each.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    spark, id_type = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
     sample = (
         labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
         .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
+        .agg(F.max("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
     sample = stored(sample, "toxicity-examples")
-    examples = docs.join(F.broadcast(sample), "doc_id")
     total, toxic = sample.agg(F.count("toxic"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    vocabulary = telling_terms(examples, total, toxic)
-    vectors = stored(term_counts(docs, vocabulary), "toxicity-terms")
-    model = fit(vectors, sample, len(vocabulary))
+    frequencies, documents = stored(term_frequencies(docs, sample), "toxicity-terms"), docs.count()
+    table = frequencies.filter((F.col("known") > 0) | (F.col("n") > documents * FREQUENT_SHARE)).toArrow()
+    vocabulary = {t: i for i, t in enumerate(table["term"].to_pylist())}
+    n, known, in_toxic = (table[c].to_numpy() for c in ("n", "known", "toxic"))
+    weights = (np.log((1 + documents) / (1 + n)) + 1e-3) * label_factor(known, in_toxic, toxic / max(total, 1))
+    model, index = fit(docs, sample, vocabulary, weights)
+    shared = spark.sparkContext.broadcast((vocabulary, weights, index))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, weights, index = shared.value
+        numbers = TermNumbers(vocabulary)
+        for batch in slices(batches):
+            for start in range(0, batch.num_rows, QUERIES):
+                part = batch.slice(start, QUERIES)
+                vectors, squares, others = [], [], []
+                for text in part.column(2).to_pylist():
+                    terms, counts = numbers.count(text)
+                    inside = terms < len(vocabulary)
+                    weight = (1 + np.log(counts[inside])) * weights[terms[inside]]
+                    vectors.append((terms[inside], weight))
+                    squares.append(float(weight @ weight))
+                    rest = zip(terms[~inside].tolist(), counts[~inside].tolist(), strict=True)
+                    others.append([{"term": numbers.others[t - len(vocabulary)], "count": c} for t, c in rest])
+                near = index.nearest_of([(t, w / math.sqrt(q or 1)) for (t, w), q in zip(vectors, squares)], NEIGHBOURS)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *part.columns[:2],
+                        pa.array(squares, pa.float64()),
+                        pa.array([e for e, _ in near], pa.list_(pa.int64())),
+                        pa.array([c for _, c in near], pa.list_(pa.float64())),
+                        pa.array(others, pa.list_(pa.struct([("term", pa.string()), ("count", pa.int64())]))),
+                    ],
+                    ["row", "doc_id", "square", "near", "cosines", "others"],
+                )
+
+    found = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+        search,
+        f"row bigint, doc_id {id_type}, square double, near array<bigint>, cosines array<double>, "
+        "others array<struct<term:string,count:bigint>>",
+    )
+    found = stored(found, "toxicity-neighbours")
+    # Terms that no example has lengthen a text's vector; so far its cosines leave them out.
+    others = found.select("row", F.inline("others")).join(frequencies.filter("n > 1").select("term", "n"), "term", "left")
+    idf = F.log((1 + documents) / (1 + F.coalesce("n", F.lit(1)))) + 1e-3
+    others = others.groupBy("row").agg(F.sum(F.pow((1 + F.log("count")) * idf, 2)).alias("more"))
+    part = F.sqrt(F.col("square") / (F.col("square") + F.coalesce("more", F.lit(0.0))))
+    found = found.drop("others").join(others, "row", "left")
+    found = found.select("doc_id", "near", F.transform("cosines", lambda c: c * part).alias("cosines"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)
-            scores, evidence = zip(*(model.score(t, c) for t, c in pairs), strict=True) if batch.num_rows else ((), ())
+            scored = [model.score(np.array(e, np.int64), np.array(c, float)) for e, c in pairs]
             near = pa.struct([("doc_id", batch.schema.field(0).type), ("cosine", pa.float64()), ("toxic", pa.int32())])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(near))],
+                [
+                    batch.column(0),
+                    pa.array([s for s, _ in scored], pa.float64()),
+                    pa.array([e for _, e in scored], pa.list_(near)),
+                ],
                 ["doc_id", "score", "evidence"],
             )
 
     near = f"array<struct<doc_id:{id_type},cosine:double,toxic:int>>"
-    scored = vectors.mapInArrow(score, f"doc_id {id_type}, score double, evidence {near}")
+    scored = found.mapInArrow(score, f"doc_id {id_type}, score double, evidence {near}")
     return scored.select(
         "doc_id",
         held_out("doc_id").alias("held_out"),

@@ -175,6 +175,21 @@ def test_toxicity_learns_from_labels_outside_the_held_out_fold(spark):
     assert all(share > 0.8 for _, share in right)
 
 
+def test_toxicity_compares_whole_texts(spark):
+    # Invented texts: the words of each toxic one occur in no other example.
+    rng = random.Random(5)
+    texts = [" ".join(f"w{i}x{rng.randrange(900)}" for _ in range(40)) for i in range(60)]
+    rows = [(i, t + (" trash" if i % 3 == 0 else "")) for i, t in enumerate(texts)]
+    copy, long = 1000, 1001
+    rows += [(copy, texts[1]), (long, " ".join(f"calm{i}" for i in range(3000)) + " trash")]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0 or i == 1)) for i in range(60)], "doc_id long, toxic int")
+    found = {r.doc_id: r for r in toxicity.toxicity_scores(docs_of(spark, rows), labels).collect()}
+    assert zlib.crc32(b"1") % toxicity.HELD_OUT_FOLDS, "the copied example must be learned from"
+    assert found[copy].evidence[0].doc_id == 1 and found[copy].evidence[0].cosine > 0.999
+    assert found[copy].predicted == 1
+    assert all(e.cosine < 0.1 for e in found[long].evidence)
+
+
 def test_nearest_examples_equal_a_full_scan():
     rng = np.random.default_rng(1)
     vectors = [dict(zip(rng.choice(30, 4, replace=False).tolist(), rng.random(4), strict=True)) for _ in range(700)]
