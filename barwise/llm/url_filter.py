@@ -1,12 +1,13 @@
 """URL verdicts from host and path rules, extended by a path-template tree.
 
 Listed rules judge the URLs they fit. For the rest, a tree of path templates is grown
-per host, level by level. At each level a segment keeps its text only if it is
-common below its parent; other segments (numbers, slugs) become the wildcard ``*``.
-Common siblings whose labelled URLs are blocked at rates that do not differ beyond
-chance are merged into one branch, ``+``. A template is rejected when the share of
-blocked URLs among its labelled ones, smoothed by one URL of each kind, is high
-enough. The rules' own verdicts are the labels.
+per host, level by level. A segment keeps its text if the share of
+blocked URLs among its labelled ones differs from its siblings' beyond chance, or if it
+has enough URLs for the number of its siblings; other segments (numbers, slugs) become
+the wildcard ``*``. Siblings with enough URLs whose labels do not differ are merged
+into one branch, ``+``. A template is rejected when the share of blocked URLs among its
+labelled ones, smoothed by one URL of each kind, is high enough. The rules' own
+verdicts are the labels.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from barwise.llm.common import ascii_lower, read_corpus, stored
 
 ALLOW, BLOCK = "allow", "block"
 MAX_DEPTH = 4  # path segments told apart; what follows counts as one segment
-COMMON_SHARE = 0.02
+SUPPORT = 5  # URLs that a segment needs to keep its text without labels that differ
+CHANCE = 0.05
 REJECT_PURITY = 0.8
 
 
@@ -71,24 +73,50 @@ def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     return F.greatest(nothing, nothing, *fits)
 
 
+def _differs() -> Column:
+    """Whether a segment's blocked share is one that its siblings' share would give with
+    a probability below ``CHANCE`` for any of them (Chernoff's bound)."""
+    share = F.col("bad") / F.nullif(F.col("known"), F.lit(0))
+    others = (F.col("all_bad") - F.col("bad") + 1) / (F.col("all_known") - F.col("known") + 2)
+    gain = F.when(share > 0, share * F.log(share / others)).otherwise(0.0)
+    gain += F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - others))).otherwise(0.0)
+    return (F.col("known") > 0) & (F.col("known") * gain > F.log(F.col("siblings") / CHANCE))
+
+
 def _grow(urls: DataFrame, depth: int) -> DataFrame:
-    """Extend every template by one segment."""
-    segment = F.get("segments", F.lit(depth))
-    urls = urls.withColumn("segment", segment)
+    """Extend every template by one segment; ``open`` tells whether it can grow further.
+
+    Groups of fewer than ``SUPPORT`` URLs cannot branch, so the rest of their paths
+    becomes wildcards at once.
+    """
+    urls = urls.withColumn("segment", F.get("segments", F.lit(depth)))
     below = urls.filter("segment IS NOT NULL").groupBy("host", "template", "segment")
-    children = below.agg(F.count(F.lit(1)).alias("n"), F.count("bad").alias("known"), F.sum("bad").alias("bad"))
+    children = below.agg(
+        F.count(F.lit(1)).alias("n"), F.count("bad").alias("known"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")
+    )
     parents = children.groupBy("host", "template").agg(
-        F.sum("n").alias("all_n"), F.sum("known").alias("all_known"), F.sum("bad").alias("all_bad")
+        F.sum("n").alias("all_n"),
+        F.sum("known").alias("all_known"),
+        F.sum("bad").alias("all_bad"),
+        F.count(F.lit(1)).alias("siblings"),
+    )
+    judged = children.join(parents, ["host", "template"]).withColumn("differs", F.coalesce(_differs(), F.lit(False)))
+    supported = F.col("n") >= F.greatest(F.lit(float(SUPPORT)), F.sqrt("siblings"))
+    name = F.when(F.col("differs") | (F.col("known") == 0), F.col("segment")).otherwise("+")
+    names = judged.filter(F.col("differs") | supported).select("host", "template", "segment", name.alias("name"))
+    small = parents.filter(F.col("all_n") < SUPPORT).select("host", "template", F.lit(True).alias("small"))
+    grown = urls.join(names, ["host", "template", "segment"], "left").join(small, ["host", "template"], "left")
+    left = F.size("segments") - depth
+    step = (
+        F.when(left <= 0, "")
+        .when(F.col("small"), F.repeat(F.lit("/*"), left))
+        .otherwise(F.concat(F.lit("/"), F.coalesce("name", F.lit("*"))))
+    )
+    return grown.select(
+        *(c for c in urls.columns if c not in ("segment", "template", "open")),
+        F.concat("template", step).alias("template"),
+        ((left > 1) & F.col("small").isNull()).alias("open"),
     )
-    common = children.filter(~F.col("segment").rlike("[0-9]")).join(parents, ["host", "template"])
-    common = common.filter(F.col("n") >= F.greatest(F.lit(2), F.col("all_n") * COMMON_SHARE))
-    rate = F.col("all_bad") / F.nullif(F.col("all_known"), F.lit(0))
-    spread = F.sqrt(F.greatest(F.col("known") * rate * (1 - rate), F.lit(1e-9)))
-    alike = (F.col("known") > 0) & (F.abs(F.col("bad") - F.col("known") * rate) < 1.96 * spread + 1e-6)
-    names = common.select("host", "template", "segment", F.when(alike, "+").otherwise(F.col("segment")).alias("name"))
-    step = F.when(F.col("segment").isNotNull(), F.concat(F.lit("/"), F.coalesce("name", F.lit("*")))).otherwise("")
-    grown = urls.join(names, ["host", "template", "segment"], "left")
-    return grown.withColumn("template", F.concat("template", step)).drop("segment", "name")
 
 
 def url_verdicts(pages: DataFrame, rules: Sequence[UrlRule] = DEFAULT_RULES) -> DataFrame:
@@ -109,8 +137,11 @@ def url_verdicts(pages: DataFrame, rules: Sequence[UrlRule] = DEFAULT_RULES) ->
         split.alias("segments"),
         F.lit("").alias("template"),
     )
-    for depth in range(MAX_DEPTH):
-        urls = stored(_grow(urls, depth), "url-templates")
+    grown = stored(_grow(urls, 0), "url-templates")
+    urls, depth = grown.filter("NOT open"), 1
+    while not (left := grown.filter("open")).isEmpty():
+        grown = stored(_grow(left, depth), "url-templates")
+        urls, depth = urls.unionByName(grown.filter("NOT open")), depth + 1
     known = urls.groupBy("host", "template").agg(
         ((F.coalesce(F.sum("bad"), F.lit(0)) + 1) / (F.count("bad") + 2)).alias("purity")
     )

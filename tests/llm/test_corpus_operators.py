@@ -210,6 +210,20 @@ def test_url_rules_and_templates(spark):
     assert rows[6].rule is None and rows[6].verdict == "block" and rows[30].verdict == "allow"
 
 
+def url_verdicts_of(spark, urls, *blocked):
+    rules = [url_filter.UrlRule("block", "spam.net", path) for path in blocked]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    return {urls[r.page_id]: r.verdict for r in url_filter.url_verdicts(pages, rules).collect()}
+
+
+def test_url_sections_stay_apart_on_large_hosts(spark):
+    urls = [f"http://spam.net/{s}/{i}" for s in ("mp3", "blog") for i in range(20)]
+    urls += [f"http://spam.net/news/{i}" for i in range(2000)]
+    found = url_verdicts_of(spark, urls, "/mp3/1")
+    assert found["http://spam.net/mp3/2"] == "block"
+    assert found["http://spam.net/blog/2"] == found["http://spam.net/news/2"] == "allow"
+
+
 def test_revisits_take_the_latest_earlier_full_response(spark):
     def at(seconds):
         return dt.datetime(2024, 1, 1) + dt.timedelta(seconds=seconds)
