@@ -1,7 +1,7 @@
 """URL verdicts from host and path rules, extended by a path-template tree.
 
 Listed rules judge the URLs they fit. For the rest, a tree of path templates is grown
-per host, level by level. A segment keeps its text if the share of
+per host, level by level, over whole paths. A segment keeps its text if the share of
 blocked URLs among its labelled ones differs from its siblings' beyond chance, or if it
 has enough URLs for the number of its siblings; other segments (numbers, slugs) become
 the wildcard ``*``. Siblings with enough URLs whose labels do not differ are merged
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from barwise.llm.common import ascii_lower, read_corpus, stored
 
 ALLOW, BLOCK = "allow", "block"
-MAX_DEPTH = 4  # path segments told apart; what follows counts as one segment
 SUPPORT = 5  # URLs that a segment needs to keep its text without labels that differ
 CHANCE = 0.05
 REJECT_PURITY = 0.8
@@ -130,7 +129,7 @@ def url_verdicts(pages: DataFrame, rules: Sequence[UrlRule] = DEFAULT_RULES) ->
     host, path = F.col("host"), F.col("path")
     urls = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     urls = urls.withColumn("found", matching_rule(host, path, rules))
-    split = F.filter(F.split(path, "/", MAX_DEPTH + 1), lambda s: s != "")
+    split = F.filter(F.split(path, "/"), lambda s: s != "")
     urls = urls.select(
         *urls.columns,
         (F.col("found.verdict") == BLOCK).cast("int").alias("bad"),

@@ -224,6 +224,14 @@ def test_url_sections_stay_apart_on_large_hosts(spark):
     assert found["http://spam.net/blog/2"] == found["http://spam.net/news/2"] == "allow"
 
 
+def test_url_templates_cover_whole_paths(spark):
+    urls = [f"http://spam.net/shop/us/en/x/{s}/{i}" for s in ("ads", "blog") for i in range(20)]
+    deep = "http://spam.net" + "/a" * 300
+    found = url_verdicts_of(spark, [*urls, deep], "/shop/us/en/x/ads/1")
+    assert found["http://spam.net/shop/us/en/x/ads/2"] == "block"
+    assert found["http://spam.net/shop/us/en/x/blog/2"] == found[deep] == "allow"
+
+
 def test_revisits_take_the_latest_earlier_full_response(spark):
     def at(seconds):
         return dt.datetime(2024, 1, 1) + dt.timedelta(seconds=seconds)
