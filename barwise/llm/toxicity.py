@@ -20,12 +20,13 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -198,6 +199,39 @@ class ToxicityModel:
         return value, evidence
 
 
+@dataclass
+class Vocabulary:
+    """Terms with their weights. The lookup is built where it is used, once per worker."""
+
+    terms: pa.ChunkedArray
+    weights: np.ndarray
+
+    @cached_property
+    def numbers(self) -> dict[str, int]:
+        return {t: i for i, t in enumerate(self.terms.to_pylist())}
+
+
+@dataclass
+class Examples:
+    """Vectors of the examples, one after another; indexed once per worker."""
+
+    doc_ids: list
+    labels: np.ndarray
+    ends: np.ndarray
+    term: np.ndarray
+    weight: np.ndarray
+    terms: int
+
+    def vector(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        inside = slice(self.ends[i - 1] if i else 0, self.ends[i])
+        return self.term[inside], self.weight[inside]
+
+    @cached_property
+    def index(self) -> BlockMaxIndex:
+        example = np.repeat(np.arange(len(self.ends), dtype=np.int32), np.diff(self.ends, prepend=0))
+        return BlockMaxIndex.of_entries(self.doc_ids, self.labels, example, self.term, self.weight, self.terms)
+
+
 class TermNumbers(dict):
     """The numbers of the terms of each word. Terms outside ``vocabulary`` get further
     numbers; ``others`` holds their texts."""
@@ -264,49 +298,47 @@ def label_factor(known: np.ndarray, toxic: np.ndarray, rate: float) -> np.ndarra
     return 1 + np.log1p(np.maximum(ratio, 0))
 
 
-def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each example's terms, joined by spaces, and their counts."""
-    for batch in slices(batches):
-        found = [
-            Counter(t for w in WORD.findall((text or "").lower()) for t in word_terms(w))
-            for text in batch.column(2).to_pylist()
-        ]
-        terms = pa.array([" ".join(f) for f in found], pa.string())
-        counts = pa.array([list(f.values()) for f in found], pa.list_(pa.int32()))
-        yield pa.RecordBatch.from_arrays([*batch.columns[:2], terms, counts], ["doc_id", "toxic", "terms", "counts"])
-
-
-def _groups(rows: Iterable, size: int = QUERIES) -> Iterator[list]:
-    rows = iter(rows)
-    while group := list(islice(rows, size)):
-        yield group
+def fit(docs: DataFrame, sample: DataFrame, vocabulary: Broadcast, terms: int) -> tuple[ToxicityModel, Broadcast]:
+    """The calibrated scorer and the vectors of the sampled examples."""
+    spark, id_type = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
 
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = vocabulary.value
+        numbers = TermNumbers(known.numbers)
+        for batch in slices(batches):
+            found = []
+            for text in batch.column(2).to_pylist():
+                term, counts = numbers.count(text)
+                weight = (1 + np.log(counts)) * known.weights[term]
+                found.append((term, weight / math.sqrt(weight @ weight or 1)))
+            lists = pa.array([t for t, _ in found], pa.list_(pa.int32())), pa.array(
+                [w.astype(np.float32) for _, w in found], pa.list_(pa.float32())
+            )
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *lists], ["doc_id", "toxic", "terms", "weights"])
 
-def fit(docs: DataFrame, sample: DataFrame, vocabulary: dict[str, int], weights: np.ndarray):
-    """The scorer and the index of the sampled examples."""
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    examples = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", "text")
-    examples = examples.mapInArrow(
-        _example_terms, f"doc_id {id_type}, toxic int, terms string, counts array<int>"
-    )
-    rows = examples.orderBy("doc_id", "terms", "counts").limit(MAX_EXAMPLES).toArrow()
+    rows = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", "text")
+    rows = rows.mapInArrow(vectors, f"doc_id {id_type}, toxic int, terms array<int>, weights array<float>")
+    rows = rows.orderBy("doc_id", "terms", "weights").limit(MAX_EXAMPLES).toArrow()
     doc_ids, labels = rows["doc_id"].to_pylist(), np.array(rows["toxic"].to_pylist(), float)
-    terms = [np.array([vocabulary[t] for t in str(x).split()], np.int32) for x in rows["terms"]]
-    sizes = [len(t) for t in terms]
-    example, term = np.repeat(np.arange(len(terms)), sizes), np.concatenate([np.zeros(0, np.int32), *terms])
-    counts = np.concatenate([np.zeros(0), *(c.flatten().to_numpy() for c in rows["counts"].chunks)])
-    weight = (1 + np.log(counts)) * weights[term]
-    weight /= np.sqrt(np.bincount(example, weight * weight, len(terms)))[example]
-    index = BlockMaxIndex.of_entries(doc_ids, labels, example, term, weight, len(vocabulary))
+    ends = np.cumsum([len(t) for t in rows["terms"]], dtype=np.int64)
+    term = np.concatenate([np.zeros(0, np.int32), *(c.flatten().to_numpy() for c in rows["terms"].chunks)])
+    weight = np.concatenate([np.zeros(0, np.float32), *(c.flatten().to_numpy() for c in rows["weights"].chunks)])
     model = ToxicityModel(doc_ids, labels, (labels.sum() + 0.1) / (len(labels) + 1))
-    ends = np.cumsum(sizes)
-    votes, tested = [], range(0, len(terms), max(1, len(terms) // 4000))
-    for group in _groups(tested):
-        vectors = [(term[ends[i] - sizes[i] : ends[i]], weight[ends[i] - sizes[i] : ends[i]]) for i in group]
-        votes += [model.vote(*n) if len(n[0]) else math.nan for n in index.nearest_of(vectors, NEIGHBOURS, group)]
-    known = ~np.isnan(np.array(votes, float))
-    model.calibrate(np.array(votes, float)[known], labels[list(tested)][known])
-    return model, index
+    examples = spark.sparkContext.broadcast(Examples(doc_ids, labels, ends, term, weight, terms))
+
+    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = examples.value
+        for batch in batches:
+            for start in range(0, batch.num_rows, QUERIES):
+                tested = batch.column(0).slice(start, QUERIES).to_pylist()
+                near = known.index.nearest_of([known.vector(i) for i in tested], NEIGHBOURS, tested)
+                found = [model.vote(*n) if len(n[0]) else None for n in near]
+                yield pa.RecordBatch.from_arrays([pa.array(tested), pa.array(found, pa.float64())], ["id", "vote"])
+
+    tested = spark.range(0, len(doc_ids), max(1, len(doc_ids) // 4000))
+    found = tested.mapInArrow(votes, "id bigint, vote double").filter("vote IS NOT NULL").orderBy("id").collect()
+    model.calibrate(np.array([r["vote"] for r in found]), labels[np.array([r["id"] for r in found], np.int64)])
+    return model, examples
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
@@ -331,14 +363,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_
     total, toxic = sample.agg(F.count("toxic"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     frequencies, documents = stored(term_frequencies(docs, sample), "toxicity-terms"), docs.count()
     table = frequencies.filter((F.col("known") > 0) | (F.col("n") > documents * FREQUENT_SHARE)).toArrow()
-    vocabulary = {t: i for i, t in enumerate(table["term"].to_pylist())}
     n, known, in_toxic = (table[c].to_numpy() for c in ("n", "known", "toxic"))
     weights = (np.log((1 + documents) / (1 + n)) + 1e-3) * label_factor(known, in_toxic, toxic / max(total, 1))
-    model, index = fit(docs, sample, vocabulary, weights)
-    shared = spark.sparkContext.broadcast((vocabulary, weights, index))
+    shared = spark.sparkContext.broadcast(Vocabulary(table["term"], weights))
+    model, examples = fit(docs, sample, shared, len(weights))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, weights, index = shared.value
+        vocabulary, weights, index = shared.value.numbers, shared.value.weights, examples.value.index
         numbers = TermNumbers(vocabulary)
         for batch in slices(batches):
             for start in range(0, batch.num_rows, QUERIES):
