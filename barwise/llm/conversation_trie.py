@@ -162,7 +162,7 @@ def path_keys(ids: Sequence[bytes]) -> Iterator[bytes]:
 def trie_nodes(
     ids: pa.ListArray, sizes: np.ndarray, copies: np.ndarray, least: np.ndarray, ends: Sequence[str],
     before: Sequence[bytes] | None, after: Sequence[bytes] | None,
-) -> pa.RecordBatch:
+) -> pa.RecordBatch:
     """The nodes of sorted distinct conversations, packed into one trie.
 
     ``before`` and ``after`` are the neighbouring conversations, or the cuts towards them.

@@ -310,12 +310,12 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, block_anchors: int = B
         positives = pa.table({
             "anchor_id": near["anchor_id"], "window": pa.array(rank.astype(np.int64)),
             "positive_id": near["vec_id"], "positive_score": near["score"],
-        })
+        })
         found = index.best(_block(own, index, (lowest, highest), NEGATIVES, False))
         found = found.join(F.broadcast(spark.createDataFrame(positives)), ["anchor_id", "window"])
         found.select(
             "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score",
             F.col("score").alias("negative_score"),
-        ).write.mode("overwrite").parquet(f"{folder}/block={block}")
+        ).write.mode("overwrite").parquet(f"{folder}/block={block}")
     schema = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
     return spark.read.schema(schema).parquet(f"{folder}/block=*") if blocks else spark.createDataFrame([], schema)

@@ -11,8 +11,6 @@ model holds one row of fixed length for each language, whatever the size of the
 
 from __future__ import annotations
 
-import sys
-import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,66 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.llm.characters import LETTER, SCRIPT_STARTS, CharacterTable, code_points, in_pieces
 from barwise.llm.common import read_corpus, slices
 
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0  # log odds that a change of language costs
 SCRIPT_SHARE = 0.01  # a language uses the scripts that hold this share of its letters
-PIECE_CHARS = 2_000_000  # characters looked at at once
 UNKNOWN = "und"
 FOLDS, HELD_OUT_FOLD = 4, 2
 
-# First code points of scripts; each reaches up to the next one. Letters before the
-# first belong to no script of their own.
-SCRIPT_STARTS = {
-    "Latin": 0x0041, "Greek": 0x0370, "Cyrillic": 0x0400, "Armenian": 0x0530, "Hebrew": 0x0590,
-    "Arabic": 0x0600, "Syriac": 0x0700, "Arabic supplement": 0x0750, "Thaana": 0x0780, "N'Ko": 0x07C0,
-    "Devanagari": 0x0900, "Bengali": 0x0980, "Gurmukhi": 0x0A00, "Gujarati": 0x0A80, "Oriya": 0x0B00,
-    "Tamil": 0x0B80, "Telugu": 0x0C00, "Kannada": 0x0C80, "Malayalam": 0x0D00, "Sinhala": 0x0D80,
-    "Thai": 0x0E00, "Lao": 0x0E80, "Tibetan": 0x0F00, "Myanmar": 0x1000, "Georgian": 0x10A0,
-    "Hangul jamo": 0x1100, "Ethiopic": 0x1200, "Cherokee": 0x13A0, "Canadian": 0x1400, "Khmer": 0x1780,
-    "Mongolian": 0x1800, "Latin extended": 0x1D00, "Greek extended": 0x1F00, "symbols": 0x2000,
-    "kana": 0x3040, "Bopomofo": 0x3100, "Han": 0x3400, "Yi": 0xA000, "Hangul": 0xAC00, "others": 0xD7B0,
-    "Han compatibility": 0xF900, "presentation forms": 0xFB00, "supplementary": 0x10000, "Han supplementary": 0x20000,
-}
-# Blocks that belong to a script named above.
-SAME_SCRIPT = {
-    "Arabic supplement": "Arabic", "Latin extended": "Latin", "Greek extended": "Greek", "Hangul jamo": "Hangul",
-    "Han compatibility": "Han", "Han supplementary": "Han",
-}
-
-
-@dataclass
-class CharacterTable:
-    """What each code point is, as runs of equal values: its script (0: not part of a
-    word), whether it is a letter, and its lower case where that is another letter."""
-
-    starts: np.ndarray
-    scripts: np.ndarray
-    letters: np.ndarray
-    upper: np.ndarray
-    lower: np.ndarray
-
-    @classmethod
-    def of_unicode(cls) -> CharacterTable:
-        names = list(SCRIPT_STARTS)
-        numbers = np.array([0, *(1 + names.index(SAME_SCRIPT.get(n, n)) for n in names)], np.uint8)
-        points = np.arange(sys.maxunicode + 1)
-        kinds = np.array([unicodedata.category(chr(c))[0] for c in points])
-        letter = kinds == "L"
-        script = numbers[np.searchsorted(list(SCRIPT_STARTS.values()), points, side="right")]
-        script[~letter & (kinds != "M")] = 0
-        new = np.flatnonzero(np.diff(script * 2 + letter, prepend=-1))
-        pairs = [(c, ord(low)) for c in points[letter] if len(low := chr(c).lower()) == 1 and ord(low) != c]
-        return cls(new, script[new], letter[new], *np.array(pairs).T)
-
-    def expanded(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        sizes = np.diff(self.starts, append=sys.maxunicode + 1)
-        lower = np.arange(sys.maxunicode + 1, dtype=np.uint32)
-        lower[self.upper] = self.lower
-        return np.repeat(self.scripts, sizes), np.repeat(self.letters, sizes), lower
-
-
 @dataclass
 class Words:
     """Words of several texts in order: their text, place, letters, script, and the
@@ -95,28 +42,14 @@ class Words:
     first: np.ndarray  # of each word among the buckets
 
 
-def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[tuple[int, str]]:
-    """Cut a long text after a word, or within one that is itself longer than ``size``."""
-    start = 0
-    while len(text) - start > size:
-        end = start + size
-        while end > start and text[end - 1].isalpha():
-            end -= 1
-        end = end if end > start else start + size
-        yield start, text[start:end]
-        start = end
-    yield start, text[start:]
-
-
 def words_of(texts: Sequence[str], table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> Words:
-    scripts, letters, lower = table
-    sizes = np.array([len(t) + 1 for t in texts], np.int64)
-    codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    scripts, kinds, lower = table
+    codes, first_of_text = code_points(texts)
     script = scripts[codes]
     new = np.ones(len(codes) + 1, bool)
     np.not_equal(script[1:], script[:-1], out=new[1:-1])
     edges = np.flatnonzero(new)
-    held = np.add.reduceat(letters[codes], edges[:-1], dtype=np.int32)
+    held = np.add.reduceat(kinds[codes] == LETTER, edges[:-1], dtype=np.int32)
     word = (script[edges[:-1]] > 0) & (held > 0)
     start, end, held = edges[:-1][word], edges[1:][word], held[word]
     code = lower[codes]
@@ -126,7 +59,6 @@ def words_of(texts: Sequence[str], table: tuple[np.ndarray, np.ndarray, np.ndarr
     mixed = before * np.uint32(0x9E3779B1) + code * np.uint32(0x85EBCA77) + after * np.uint32(0xC2B2AE3D)
     mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(16)
     size = end - start
-    first_of_text = np.cumsum(sizes) - sizes
     text = np.searchsorted(first_of_text, start, side="right") - 1
     place = start - first_of_text[text]
     buckets = mixed[np.repeat(word, np.diff(edges))]
@@ -231,22 +163,6 @@ def held_out(doc_id: str | Column) -> Column:
     return F.coalesce(F.crc32(F.encode(doc_id.cast("string"), "UTF-8")) % FOLDS == HELD_OUT_FOLD, F.lit(False))
 
 
-def _in_pieces(texts: Sequence[str | None]) -> Iterator[tuple[list[int], list[int], list[str]]]:
-    """Groups of pieces of bounded size: each piece's text, its offset there, and itself."""
-    owners, offsets, parts, size = [], [], [], 0
-    for i, text in enumerate(texts):
-        for offset, part in pieces(text or ""):
-            owners.append(i)
-            offsets.append(offset)
-            parts.append(part)
-            size += len(part)
-            if size >= PIECE_CHARS:
-                yield owners, offsets, parts
-                owners, offsets, parts, size = [], [], [], 0
-    if parts:
-        yield owners, offsets, parts
-
-
 def learn(labelled: DataFrame) -> LanguageModel:
     """The model of ``text, lang`` rows, all of them counted."""
     characters, width = CharacterTable.of_unicode(), BUCKETS + len(SCRIPT_STARTS) + 1
@@ -255,7 +171,7 @@ def learn(labelled: DataFrame) -> LanguageModel:
         table, counts = characters.expanded(), {}
         for batch in slices(batches):
             texts, languages = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), object)
-            for owners, _, parts in _in_pieces(texts):
+            for owners, _, parts in in_pieces(texts):
                 words = words_of(parts, table)
                 language = languages[np.array(owners)[words.text]]
                 of_character = np.repeat(np.arange(len(language)), np.diff(words.first, append=len(words.buckets)))
@@ -299,7 +215,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
         names = np.array([*known.languages, UNKNOWN], object)
         for batch in slices(batches, max(1_000_000, 64_000_000 // max(k, 4))):
             rows, found = batch.num_rows, []
-            for owners, offsets, parts in _in_pieces(batch.column(1).to_pylist() if k else []):
+            for owners, offsets, parts in in_pieces(batch.column(1).to_pylist() if k else []):
                 words, offset = words_of(parts, table), np.array(offsets)
                 at = offset[words.text]
                 text = np.array(owners)[words.text]

@@ -6,7 +6,8 @@ import os
 
 import numpy as np
 
-from barwise.llm.language_id import CharacterTable, best_labels, held_out, identify_languages, learn, pieces, words_of
+from barwise.llm.characters import CharacterTable, pieces
+from barwise.llm.language_id import best_labels, held_out, identify_languages, learn, words_of
 
 ENGLISH = "the thing is that this and the other are with them in the house "
 GERMAN = "und der ist nicht eine oder das wird auch nur schon wieder "
