@@ -12,17 +12,15 @@ common term, which bounds what any example in it can score; a search opens only
 blocks whose bound reaches the current k-th best, so it finds the same examples as a full scan.
 
 Examples are a sample of at most ``MAX_EXAMPLES`` labelled documents, so the index
-has a fixed size. Document frequencies cover all documents.
+has a fixed size. Document frequencies cover all documents. A document that is an example
+itself is scored without it, so its label has no say in its own score.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +28,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.llm.characters import CharacterTable
 from barwise.llm.common import read_corpus, slices, stored
+from barwise.llm.terms import term_counts
 
 MAX_EXAMPLES = 20_000
 NEIGHBOURS = 15
@@ -38,15 +38,8 @@ BLOCK = 128
 COMMON_SHARE = 1 / 16  # of the examples; terms in more of them are multiplied as a matrix
 QUERIES = 128  # texts searched for at once
 FREQUENT_SHARE = 1 / 1000  # of the documents; tasks know the frequency of such terms and of the examples' terms
-PREFIX = 4
 HELD_OUT_FOLDS = 5
-WORD = re.compile(r"\w+")
-MAX_CACHED_WORDS = 500_000
-
-
-def word_terms(word: str) -> tuple[str, ...]:
-    """The terms a lower-case word stands for: itself and the start of longer words."""
-    return (word, word[:PREFIX] + "*") if len(word) > PREFIX else (word,)
+SLICE_BYTES = 8_000_000
 
 
 def held_out(doc_id: str | Column) -> Column:
@@ -65,6 +58,7 @@ class BlockMaxIndex:
     doc_ids: list
     labels: np.ndarray
     order: np.ndarray  # the example at each place of the blocks
+    place: np.ndarray  # the place of each example
     column: np.ndarray  # of each term in the matrix, -1 for terms in postings
     common: np.ndarray
     block_max: np.ndarray
@@ -103,7 +97,7 @@ class BlockMaxIndex:
         starts = np.concatenate([[0], np.cumsum(np.where(column < 0, held, 0))])
         block_max = common.reshape(blocks, BLOCK, len(frequent)).max(axis=1)
         postings = place[example[rare]], weight[rare].astype(np.float32)
-        return cls(list(doc_ids), np.asarray(labels, float), order, column, common, block_max, starts, *postings)
+        return cls(list(doc_ids), np.asarray(labels, float), order, place, column, common, block_max, starts, *postings)
 
     def _rare(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """What the terms in postings add to the score of each place."""
@@ -113,7 +107,7 @@ class BlockMaxIndex:
 
     def nearest_of(self, vectors: Sequence[tuple[np.ndarray, np.ndarray]], k: int, without: Sequence[int] = ()):
         """``nearest`` for several vectors of terms and weights; ``without`` names an
-        example to leave out for each."""
+        example to leave out for each, or -1."""
         if not self.doc_ids:
             return [(np.zeros(0, np.int64), np.zeros(0)) for _ in vectors]
         scores = np.zeros((len(vectors), len(self.common)), np.float32)
@@ -123,8 +117,9 @@ class BlockMaxIndex:
             queries[i, column[column >= 0]] = weights[column >= 0]
             scores[i] = self._rare(terms[column < 0], weights[column < 0])
         scores[:, len(self.order) :] = -np.inf
-        if len(without):
-            scores[np.arange(len(vectors)), np.argsort(self.order)[np.asarray(without)]] = -np.inf
+        for row, example in enumerate(without):
+            if example >= 0:
+                scores[row, self.place[example]] = -np.inf
         blocks = scores.reshape(len(vectors), -1, BLOCK)
         bound = (blocks.max(axis=2) + queries @ self.block_max.T) * (1 + 1e-5) + 1e-6
         opened = np.zeros(bound.shape, bool)
@@ -199,90 +194,28 @@ class ToxicityModel:
         return value, evidence
 
 
-@dataclass
-class Vocabulary:
-    """Terms with their weights. The lookup is built where it is used, once per worker."""
+def _frequencies(characters: CharacterTable):
+    """Per slice and term: the texts that hold it, the examples among them, and the toxic ones."""
 
-    terms: pa.ChunkedArray
-    weights: np.ndarray
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = characters.expanded()
+        for batch in slices(batches, SLICE_BYTES):
+            label = np.array([-1 if t is None else t for t in batch.column(1).to_pylist()])
+            for run, text, term, _ in term_counts(batch.column(0).to_pylist(), table):
+                order = np.argsort(term)
+                of_text, term = label[run.start + text[order]], term[order]
+                first = np.flatnonzero(np.diff(term, prepend=-1))
+                held = (np.add.reduceat(x, first, dtype=np.int64) for x in (of_text > -2, of_text >= 0, of_text > 0))
+                columns = [term[first], *held] if len(first) else [term] * 4
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["term", "n", "known", "toxic"])
 
-    @cached_property
-    def numbers(self) -> dict[str, int]:
-        return {t: i for i, t in enumerate(self.terms.to_pylist())}
+    return count
 
 
-@dataclass
-class Examples:
-    """Vectors of the examples, one after another; indexed once per worker."""
-
-    doc_ids: list
-    labels: np.ndarray
-    ends: np.ndarray
-    term: np.ndarray
-    weight: np.ndarray
-    terms: int
-
-    def vector(self, i: int) -> tuple[np.ndarray, np.ndarray]:
-        inside = slice(self.ends[i - 1] if i else 0, self.ends[i])
-        return self.term[inside], self.weight[inside]
-
-    @cached_property
-    def index(self) -> BlockMaxIndex:
-        example = np.repeat(np.arange(len(self.ends), dtype=np.int32), np.diff(self.ends, prepend=0))
-        return BlockMaxIndex.of_entries(self.doc_ids, self.labels, example, self.term, self.weight, self.terms)
-
-
-class TermNumbers(dict):
-    """The numbers of the terms of each word. Terms outside ``vocabulary`` get further
-    numbers; ``others`` holds their texts."""
-
-    def __init__(self, vocabulary: dict[str, int]):
-        self.vocabulary, self.new, self.others = vocabulary, {}, []
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        numbers = []
-        for term in word_terms(word):
-            number = self.vocabulary.get(term)
-            if number is None:
-                number = self.new.get(term)
-            if number is None:
-                number = self.new[term] = len(self.vocabulary) + len(self.others)
-                self.others.append(term)
-            numbers.append(number)
-        self[word] = numbers = tuple(numbers)
-        return numbers
-
-    def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of a text's terms and how often each occurs."""
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-            self.new, self.others = {}, []
-        found = Counter(i for w in WORD.findall((text or "").lower()) for i in self[w])
-        return np.fromiter(found, np.int64, len(found)), np.fromiter(found.values(), np.int64, len(found))
-
-
-def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and term: the texts that hold it, the examples among them, and the toxic ones."""
-    for batch in slices(batches):
-        every, known, toxic = Counter(), Counter(), Counter()
-        for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            terms = {t for w in set(WORD.findall((text or "").lower())) for t in word_terms(w)}
-            every.update(terms)
-            if label is not None:
-                known.update(terms)
-            if label:
-                toxic.update(terms)
-        columns = [list(every), list(every.values()), [known[t] for t in every], [toxic[t] for t in every]]
-        types = (pa.string(), pa.int64(), pa.int64(), pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["term", "n", "known", "toxic"]
-        )
-
-
-def term_frequencies(docs: DataFrame, sample: DataFrame) -> DataFrame:
+def term_frequencies(docs: DataFrame, sample: DataFrame, characters: CharacterTable) -> DataFrame:
     """``term, n, known, toxic``: documents, examples and toxic examples with each term."""
     labelled = docs.join(F.broadcast(sample), "doc_id", "left").select("text", "toxic")
-    counts = labelled.mapInArrow(_frequencies, "term string, n bigint, known bigint, toxic bigint")
+    counts = labelled.mapInArrow(_frequencies(characters), "term bigint, n bigint, known bigint, toxic bigint")
     return counts.groupBy("term").agg(*(F.sum(c).alias(c) for c in ("n", "known", "toxic")))
 
 
@@ -298,45 +231,72 @@ def label_factor(known: np.ndarray, toxic: np.ndarray, rate: float) -> np.ndarra
     return 1 + np.log1p(np.maximum(ratio, 0))
 
 
-def fit(docs: DataFrame, sample: DataFrame, vocabulary: Broadcast, terms: int) -> tuple[ToxicityModel, Broadcast]:
+def weighted_terms(texts: Sequence[str | None], table: tuple, terms: np.ndarray, weights: np.ndarray):
+    """For each text: the numbers and weights of its terms among ``terms``, and its other
+    terms with their counts."""
+    for run, text, term, count in term_counts(texts, table):
+        number = np.minimum(np.searchsorted(terms, term), max(len(terms) - 1, 0))
+        known = terms[number] == term if len(terms) else np.zeros(len(term), bool)
+        weight = (1 + np.log(count)) * np.where(known, weights[number], 0) if len(terms) else np.zeros(len(term))
+        ends = np.searchsorted(text, np.arange(len(run) + 1))
+        for start, end in zip(ends, ends[1:], strict=False):
+            own = known[start:end]
+            yield number[start:end][own], weight[start:end][own], term[start:end][~own], count[start:end][~own]
+
+
+def _index(value: dict) -> BlockMaxIndex:
+    """The index of broadcast examples, built once per worker in place of its entries."""
+    if "index" not in value:
+        value["index"] = BlockMaxIndex.of_entries(value["doc_ids"], value["labels"], *value.pop("entries"), value["terms"])
+    return value["index"]
+
+
+def fit(
+    docs: DataFrame, sample: DataFrame, characters: CharacterTable, vocabulary: Broadcast, max_examples: int
+) -> tuple[ToxicityModel, Broadcast]:
     """The calibrated scorer and the vectors of the sampled examples."""
     spark, id_type = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = vocabulary.value
-        numbers = TermNumbers(known.numbers)
-        for batch in slices(batches):
-            found = []
-            for text in batch.column(2).to_pylist():
-                term, counts = numbers.count(text)
-                weight = (1 + np.log(counts)) * known.weights[term]
-                found.append((term, weight / math.sqrt(weight @ weight or 1)))
-            lists = pa.array([t for t, _ in found], pa.list_(pa.int32())), pa.array(
+        table, known = characters.expanded(), vocabulary.value
+        for batch in slices(batches, SLICE_BYTES):
+            found = [(t, w / math.sqrt(w @ w or 1)) for t, w, *_ in weighted_terms(batch.column(2).to_pylist(), table, *known)]
+            lists = pa.array([t.astype(np.int32) for t, _ in found], pa.list_(pa.int32())), pa.array(
                 [w.astype(np.float32) for _, w in found], pa.list_(pa.float32())
             )
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *lists], ["doc_id", "toxic", "terms", "weights"])
 
     rows = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", "text")
     rows = rows.mapInArrow(vectors, f"doc_id {id_type}, toxic int, terms array<int>, weights array<float>")
-    rows = rows.orderBy("doc_id", "terms", "weights").limit(MAX_EXAMPLES).toArrow()
-    doc_ids, labels = rows["doc_id"].to_pylist(), np.array(rows["toxic"].to_pylist(), float)
-    ends = np.cumsum([len(t) for t in rows["terms"]], dtype=np.int64)
-    term = np.concatenate([np.zeros(0, np.int32), *(c.flatten().to_numpy() for c in rows["terms"].chunks)])
-    weight = np.concatenate([np.zeros(0, np.float32), *(c.flatten().to_numpy() for c in rows["weights"].chunks)])
+    rows = stored(rows.dropDuplicates(["doc_id"]).limit(max_examples), "toxicity-vectors")
+    table = rows.toArrow()
+    doc_ids, labels = table["doc_id"].to_pylist(), np.array(table["toxic"].to_pylist(), float)
+    lengths = np.concatenate([np.zeros(0, np.int64), *(np.diff(c.offsets.to_numpy()) for c in table["terms"].chunks)])
+    entries = (
+        np.repeat(np.arange(len(doc_ids), dtype=np.int32), lengths),
+        np.concatenate([np.zeros(0, np.int32), *(c.flatten().to_numpy() for c in table["terms"].chunks)]),
+        np.concatenate([np.zeros(0, np.float32), *(c.flatten().to_numpy() for c in table["weights"].chunks)]),
+    )
+    del table
     model = ToxicityModel(doc_ids, labels, (labels.sum() + 0.1) / (len(labels) + 1))
-    examples = spark.sparkContext.broadcast(Examples(doc_ids, labels, ends, term, weight, terms))
+    terms, numbers = len(vocabulary.value[0]), {d: i for i, d in enumerate(doc_ids)}
+    examples = spark.sparkContext.broadcast(
+        {"doc_ids": doc_ids, "labels": labels, "entries": entries, "terms": terms, "numbers": numbers}
+    )
+    del entries
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = examples.value
+        value = examples.value
+        index = _index(value)
         for batch in batches:
             for start in range(0, batch.num_rows, QUERIES):
-                tested = batch.column(0).slice(start, QUERIES).to_pylist()
-                near = known.index.nearest_of([known.vector(i) for i in tested], NEIGHBOURS, tested)
-                found = [model.vote(*n) if len(n[0]) else None for n in near]
-                yield pa.RecordBatch.from_arrays([pa.array(tested), pa.array(found, pa.float64())], ["id", "vote"])
+                ids, _, numbers, weights = (c.slice(start, QUERIES) for c in batch.columns)
+                tested = [value["numbers"][d] for d in ids.to_pylist()]
+                found = [(t.values.to_numpy(), w.values.to_numpy()) for t, w in zip(numbers, weights, strict=True)]
+                votes = [model.vote(*n) if len(n[0]) else None for n in index.nearest_of(found, NEIGHBOURS, tested)]
+                yield pa.RecordBatch.from_arrays([pa.array(tested), pa.array(votes, pa.float64())], ["id", "vote"])
 
-    tested = spark.range(0, len(doc_ids), max(1, len(doc_ids) // 4000))
-    found = tested.mapInArrow(votes, "id bigint, vote double").filter("vote IS NOT NULL").orderBy("id").collect()
+    found = rows.mapInArrow(votes, "id bigint, vote double").filter("vote IS NOT NULL").orderBy("id").collect()
     model.calibrate(np.array([r["vote"] for r in found]), labels[np.array([r["id"] for r in found], np.int64)])
     return model, examples
 
@@ -346,7 +306,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (1 or
     0; other values are ignored). Only labels of documents that are not held out are
-    learned from. ``evidence`` lists the nearest examples. A text that shares no term
+    learned from. ``evidence`` lists the nearest examples, a document's own row left out. A text that shares no term
     with an example, an empty or ``NULL`` one included, gets the toxic share of the
     examples. Repeated rows are scored each.
     """
@@ -359,38 +319,38 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    sample = stored(sample, "toxicity-examples")
+    sample, characters = stored(sample, "toxicity-examples"), CharacterTable.of_unicode()
     total, toxic = sample.agg(F.count("toxic"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    frequencies, documents = stored(term_frequencies(docs, sample), "toxicity-terms"), docs.count()
+    frequencies, documents = stored(term_frequencies(docs, sample, characters), "toxicity-terms"), docs.count()
     table = frequencies.filter((F.col("known") > 0) | (F.col("n") > documents * FREQUENT_SHARE)).toArrow()
-    n, known, in_toxic = (table[c].to_numpy() for c in ("n", "known", "toxic"))
+    terms, n, known, in_toxic = (table[c].to_numpy() for c in ("term", "n", "known", "toxic"))
     weights = (np.log((1 + documents) / (1 + n)) + 1e-3) * label_factor(known, in_toxic, toxic / max(total, 1))
-    shared = spark.sparkContext.broadcast(Vocabulary(table["term"], weights))
-    model, examples = fit(docs, sample, shared, len(weights))
+    order = np.argsort(terms)
+    shared = spark.sparkContext.broadcast((terms[order], weights[order]))
+    model, examples = fit(docs, sample, characters, shared, max_examples)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, weights, index = shared.value.numbers, shared.value.weights, examples.value.index
-        numbers = TermNumbers(vocabulary)
-        for batch in slices(batches):
+        table, value = characters.expanded(), examples.value
+        index = _index(value)
+        for batch in slices(batches, SLICE_BYTES):
+            texts = weighted_terms(batch.column(2).to_pylist(), table, *shared.value)
             for start in range(0, batch.num_rows, QUERIES):
                 part = batch.slice(start, QUERIES)
-                vectors, squares, others = [], [], []
-                for text in part.column(2).to_pylist():
-                    terms, counts = numbers.count(text)
-                    inside = terms < len(vocabulary)
-                    weight = (1 + np.log(counts[inside])) * weights[terms[inside]]
-                    vectors.append((terms[inside], weight))
-                    squares.append(float(weight @ weight))
-                    rest = zip(terms[~inside].tolist(), counts[~inside].tolist(), strict=True)
-                    others.append([{"term": numbers.others[t - len(vocabulary)], "count": c} for t, c in rest])
-                near = index.nearest_of([(t, w / math.sqrt(q or 1)) for (t, w), q in zip(vectors, squares)], NEIGHBOURS)
+                own = [value["numbers"].get(d, -1) for d in part.column(1).to_pylist()]
+                found = [next(texts) for _ in own]
+                squares = [float(w @ w) for _, w, *_ in found]
+                vectors = [(t, w / math.sqrt(q or 1)) for (t, w, *_), q in zip(found, squares, strict=True)]
+                near = index.nearest_of(vectors, NEIGHBOURS, own)
+                others = [np.concatenate([np.zeros(0, np.int64), *(f[i] for f in found)]) for i in (2, 3)]
+                ends = np.cumsum([0, *(len(f[2]) for f in found)]).astype(np.int32)
+                pairs = pa.StructArray.from_arrays(list(map(pa.array, others)), ["term", "count"])
                 yield pa.RecordBatch.from_arrays(
                     [
                         *part.columns[:2],
                         pa.array(squares, pa.float64()),
                         pa.array([e for e, _ in near], pa.list_(pa.int64())),
                         pa.array([c for _, c in near], pa.list_(pa.float64())),
-                        pa.array(others, pa.list_(pa.struct([("term", pa.string()), ("count", pa.int64())]))),
+                        pa.ListArray.from_arrays(pa.array(ends), pairs),
                     ],
                     ["row", "doc_id", "square", "near", "cosines", "others"],
                 )
@@ -398,7 +358,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_
     found = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
         search,
         f"row bigint, doc_id {id_type}, square double, near array<bigint>, cosines array<double>, "
-        "others array<struct<term:string,count:bigint>>",
+        "others array<struct<term:bigint,count:bigint>>",
     )
     found = stored(found, "toxicity-neighbours")
     # Terms that no example has lengthen a text's vector; so far its cosines leave them out.

@@ -187,6 +187,7 @@ def test_toxicity_compares_whole_texts(spark):
     assert zlib.crc32(b"1") % toxicity.HELD_OUT_FOLDS, "the copied example must be learned from"
     assert found[copy].evidence[0].doc_id == 1 and found[copy].evidence[0].cosine > 0.999
     assert found[copy].predicted == 1
+    assert all(e.doc_id != i for i, row in found.items() for e in row.evidence), "no document speaks for itself"
     assert all(e.cosine < 0.1 for e in found[long].evidence)
 
 
