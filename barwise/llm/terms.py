@@ -10,13 +10,11 @@ from barwise.llm.characters import LETTER, NUMBER, code_points, in_pieces
 from barwise.llm.shingles import MIX, mixed
 
 TERM_BITS = 52
-PREFIX = 4  # letters
 COUNTED_TEXTS = 1 << (63 - TERM_BITS)
 
 
 def hashed_terms(texts: Sequence[str], table: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the term of each lower-case word, and of the beginning of each longer
-    word, which stands for its inflected and compound forms."""
+    """The text and the term of each lower-case word, in order."""
     _, kinds, lower = table
     codes, first_of_text = code_points(texts)
     kind = kinds[codes]
@@ -31,13 +29,12 @@ def hashed_terms(texts: Sequence[str], table: tuple[np.ndarray, ...]) -> tuple[n
     letters *= powers[np.arange(len(letters)) - np.repeat(first, size)]
     words = mixed(np.add.reduceat(letters, first) + size.astype(np.uint64))
     text = np.searchsorted(first_of_text, start, side="right") - 1
-    longer = first[size > PREFIX]
-    starts = mixed(sum((letters[longer + i] for i in range(PREFIX)), np.zeros(len(longer), np.uint64)))
-    terms = np.concatenate([words, starts]) >> np.uint64(64 - TERM_BITS)
-    return np.concatenate([text, text[size > PREFIX]]), terms.astype(np.int64)
+    return text, (words >> np.uint64(64 - TERM_BITS)).astype(np.int64)
 
 
-def term_counts(texts: Sequence[str | None], table: tuple[np.ndarray, ...]) -> Iterator[tuple[range, np.ndarray, np.ndarray, np.ndarray]]:
+def term_counts(
+    texts: Sequence[str | None], table: tuple[np.ndarray, ...]
+) -> Iterator[tuple[range, np.ndarray, np.ndarray, np.ndarray]]:
     """For runs of texts: which they are, and the text, term and count of each distinct term
     of a text, by text and term."""
     for begin in range(0, len(texts), COUNTED_TEXTS):

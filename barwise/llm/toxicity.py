@@ -1,8 +1,7 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts become TF-IDF vectors over all their terms: whole words, and the first letters
-of longer words, which cover inflected and compound forms. The weight of a term grows
-with what the labels say about it, but never falls below its plain TF-IDF weight. A
+Texts become TF-IDF vectors over all their words. The weight of a word grows with what
+the labels say about it, but never falls below its plain TF-IDF weight. A
 document's score is a vote of its nearest labelled examples by cosine, each weighted by
 its closeness, put on a probability scale with a logistic curve fitted to votes on the
 examples themselves (each left out of its own).
@@ -252,7 +251,7 @@ def _index(value: dict) -> BlockMaxIndex:
 
 
 def fit(
-    docs: DataFrame, sample: DataFrame, characters: CharacterTable, vocabulary: Broadcast, max_examples: int
+    docs: DataFrame, sample: DataFrame, characters: CharacterTable, vocabulary: Broadcast
 ) -> tuple[ToxicityModel, Broadcast]:
     """The calibrated scorer and the vectors of the sampled examples."""
     spark, id_type = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
@@ -268,7 +267,9 @@ def fit(
 
     rows = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", "text")
     rows = rows.mapInArrow(vectors, f"doc_id {id_type}, toxic int, terms array<int>, weights array<float>")
-    rows = stored(rows.dropDuplicates(["doc_id"]).limit(max_examples), "toxicity-vectors")
+    rows = stored(rows, "toxicity-vectors")
+    if rows.count() > sample.count():  # an id repeats: one of its texts is the example
+        rows = stored(rows.dropDuplicates(["doc_id"]), "toxicity-vectors")
     table = rows.toArrow()
     doc_ids, labels = table["doc_id"].to_pylist(), np.array(table["toxic"].to_pylist(), float)
     lengths = np.concatenate([np.zeros(0, np.int64), *(np.diff(c.offsets.to_numpy()) for c in table["terms"].chunks)])
@@ -327,7 +328,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_
     weights = (np.log((1 + documents) / (1 + n)) + 1e-3) * label_factor(known, in_toxic, toxic / max(total, 1))
     order = np.argsort(terms)
     shared = spark.sparkContext.broadcast((terms[order], weights[order]))
-    model, examples = fit(docs, sample, characters, shared, max_examples)
+    model, examples = fit(docs, sample, characters, shared)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, value = characters.expanded(), examples.value
