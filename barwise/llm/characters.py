@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-PIECE_CHARS = 2_000_000  # characters looked at at once
+PIECE_CHARS = 1_000_000  # characters looked at at once
 LETTER, MARK, NUMBER = 1, 2, 3  # kinds of code points; 0 is any other
 
 # First code points of scripts; each reaches up to the next one. Letters before the

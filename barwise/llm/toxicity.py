@@ -35,10 +35,10 @@ MAX_EXAMPLES = 20_000
 NEIGHBOURS = 15
 BLOCK = 128
 COMMON_SHARE = 1 / 16  # of the examples; terms in more of them are multiplied as a matrix
-QUERIES = 128  # texts searched for at once
+QUERIES = 32  # texts searched for at once
 FREQUENT_SHARE = 1 / 1000  # of the documents; tasks know the frequency of such terms and of the examples' terms
 HELD_OUT_FOLDS = 5
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 
 
 def held_out(doc_id: str | Column) -> Column:
@@ -362,6 +362,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_
         "others array<struct<term:bigint,count:bigint>>",
     )
     found = stored(found, "toxicity-neighbours")
+    for used in (shared, examples):
+        used.destroy()
     # Terms that no example has lengthen a text's vector; so far its cosines leave them out.
     others = found.select("row", F.inline("others")).join(frequencies.filter("n > 1").select("term", "n"), "term", "left")
     idf = F.log((1 + documents) / (1 + F.coalesce("n", F.lit(1)))) + 1e-3
