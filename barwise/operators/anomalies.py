@@ -123,22 +123,32 @@ def vwap_divergences(frame: DataFrame, thresholds: Thresholds = Thresholds()) ->
     )
 
 
+def alert_type(thresholds: Thresholds = Thresholds()):
+    """The type of a bar's alert by precedence spike, shock, divergence; ``NULL`` without one."""
+    return (
+        F.when(_is_spike(thresholds), F.lit(PRICE_SPIKE))
+        .when(_is_shock(thresholds), F.lit(VOLUME_SHOCK))
+        .when(_is_divergence(thresholds), F.lit(VWAP_DIVERGENCE))
+    )
+
+
+def alert_severity(kind):
+    """How far a bar of an alert type is out of the usual."""
+    return (
+        F.when(kind == PRICE_SPIKE, F.abs("z_score"))
+        .when(kind == VOLUME_SHOCK, F.col("_volume_ratio"))
+        .when(kind == VWAP_DIVERGENCE, F.abs("vwap_premium"))
+    )
+
+
 def resolve_alerts(frame: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """One alert per bar by precedence spike, shock, divergence; bars without
     an alert are dropped. One ordered ``CASE`` replaces union plus deduplication."""
-    spike, shock, divergence = _is_spike(thresholds), _is_shock(thresholds), _is_divergence(thresholds)
-    kind = (
-        F.when(spike, F.lit(PRICE_SPIKE))
-        .when(shock, F.lit(VOLUME_SHOCK))
-        .when(divergence, F.lit(VWAP_DIVERGENCE))
-    )
-    rows = frame.withColumn("anomaly_type", kind).filter(F.col("anomaly_type").isNotNull())
+    rows = frame.withColumn("anomaly_type", alert_type(thresholds)).filter(F.col("anomaly_type").isNotNull())
     recomputed = F.col("anomaly_type") != PRICE_SPIKE
     return rows.withColumns(
         {
-            "severity": F.when(F.col("anomaly_type") == PRICE_SPIKE, F.abs("z_score"))
-            .when(F.col("anomaly_type") == VOLUME_SHOCK, F.col("_volume_ratio"))
-            .otherwise(F.abs("vwap_premium")),
+            "severity": alert_severity(F.col("anomaly_type")),
             "volume_ma_20": F.when(recomputed, F.col("_volume_ma")).otherwise(F.col("volume_ma_20")),
             "volume_ratio": F.when(recomputed, F.col("_volume_ratio")).otherwise(F.col("volume_ratio")),
         }

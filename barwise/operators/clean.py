@@ -172,23 +172,15 @@ def flag_clean(df: DataFrame) -> DataFrame:
     return df.withColumn("is_clean", F.lit(True))
 
 
-def clean_bars_positioned(
+def usable_bars(
     df: DataFrame,
     scope: Sequence[str] = (),
     first_by: str | Column = "seq",
     require_adj_close: bool | Column = True,
     keep: Sequence[str] = (),
-    k: float = CAP_DEVIATIONS,
 ) -> DataFrame:
-    """Steps 1–6 of cleaning; returns the clean columns plus ``_pos``.
-
-    ``scope`` adds key columns that cleaning runs within (for example a file
-    and chunk), so deduplication, the cap and positions are per
-    ``(*scope, ticker)``. ``first_by`` orders the deliveries of one bar.
-    ``require_adj_close`` says whether a missing ``adj_close`` drops the row; it
-    may be a boolean column (evaluated per row) for inputs where the column is
-    only sometimes carried. ``keep`` lists extra input columns to carry along.
-    """
+    """Steps 1-4 of cleaning: complete first deliveries with plausible prices and ranges
+    the right way round. Arguments are as in :func:`clean_bars_positioned`."""
     scope = list(scope)
     order_cols = [first_by] if isinstance(first_by, str) else []
     if "adj_close" not in df.columns:
@@ -218,14 +210,20 @@ def clean_bars_positioned(
     # 2. first delivery per bar
     rows = dedup_bars(rows, keys=[*scope, *BAR_KEY], first_by=order)
     # 3. price bounds; an absent adj_close is not checked
-    prices = ["open", "high", "low", "close"]
-    rows = filter_price_bounds(rows, prices=prices)
+    rows = filter_price_bounds(rows, prices=["open", "high", "low", "close"])
     adj = F.col("adj_close")
     rows = rows.filter(adj.isNull() | ((adj >= PRICE_FLOOR) & (adj <= PRICE_CEILING)))
     # 4. inverted ranges
-    rows = repair_high_low(rows)
-    # 5. volume cap, statistics attached through the position index
+    return repair_high_low(rows)
+
+
+def capped_and_rounded(
+    rows: DataFrame, scope: Sequence[str] = (), keep: Sequence[str] = (), k: float = CAP_DEVIATIONS
+) -> DataFrame:
+    """Steps 5 and 6 of cleaning over :func:`usable_bars`; returns the clean columns plus
+    ``_pos``."""
     group = [*scope, "ticker"]
+    # 5. volume cap, statistics attached through the position index
     rows = with_positions(
         rows,
         keys=group,
@@ -235,10 +233,28 @@ def clean_bars_positioned(
     )
     rows = rows.withColumn("volume", capped_volume(F.col("volume"), F.col("_vol_mean"), F.col("_vol_sd"), k))
     # 6. rounding, then the flag
-    rows = round_prices(rows, prices=PRICE_COLUMNS)
-    rows = flag_clean(rows)
-    extra = [c for c in keep if c not in scope]
-    return rows.select(*scope, *CLEAN_COLUMNS, *extra, POS)
+    rows = flag_clean(round_prices(rows, prices=PRICE_COLUMNS))
+    return rows.select(*scope, *CLEAN_COLUMNS, *[c for c in keep if c not in scope], POS)
+
+
+def clean_bars_positioned(
+    df: DataFrame,
+    scope: Sequence[str] = (),
+    first_by: str | Column = "seq",
+    require_adj_close: bool | Column = True,
+    keep: Sequence[str] = (),
+    k: float = CAP_DEVIATIONS,
+) -> DataFrame:
+    """Steps 1–6 of cleaning; returns the clean columns plus ``_pos``.
+
+    ``scope`` adds key columns that cleaning runs within (for example a file
+    and chunk), so deduplication, the cap and positions are per
+    ``(*scope, ticker)``. ``first_by`` orders the deliveries of one bar.
+    ``require_adj_close`` says whether a missing ``adj_close`` drops the row; it
+    may be a boolean column (evaluated per row) for inputs where the column is
+    only sometimes carried. ``keep`` lists extra input columns to carry along.
+    """
+    return capped_and_rounded(usable_bars(df, scope, first_by, require_adj_close, keep), scope, keep, k)
 
 
 def clean_bars(df: DataFrame, **kwargs) -> DataFrame:

@@ -99,6 +99,19 @@ def with_chunks(df: DataFrame, halo: int, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     )
 
 
+def with_lookahead(df: DataFrame, ahead: int, chunk_rows: int = DEFAULT_CHUNK_ROWS, pos_col: str = POS) -> DataFrame:
+    """Like :func:`with_chunks`, for frames that look forward: the first ``ahead`` rows of
+    each chunk also appear in the chunk before, with ``_halo = true``."""
+    if not 0 <= ahead < chunk_rows:
+        raise ValueError(f"ahead ({ahead}) must be smaller than chunk_rows ({chunk_rows})")
+    pos = F.col(pos_col)
+    copied = (pos % chunk_rows < ahead) & (pos >= chunk_rows)
+    copies = F.when(copied, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    return df.withColumn(HALO, F.explode(copies)).withColumn(
+        CHUNK, F.floor(pos / chunk_rows).cast("long") - F.col(HALO).cast("long")
+    )
+
+
 def chunk_window(keys: Sequence[str], pos_col: str = POS):
     """The ordered window of a chunked key: exact for frames up to ``halo + 1`` rows."""
     return Window.partitionBy(*keys, CHUNK).orderBy(pos_col)

@@ -8,12 +8,14 @@ stage to stage; the public functions return the documented columns only.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from barwise.operators.anomalies import Thresholds, find_anomalies
-from barwise.operators.clean import clean_bars_positioned
+from barwise.operators.clean import capped_and_rounded, usable_bars
+from barwise.operators.daily import day_bars
 from barwise.operators.features import build_features_positioned
 from barwise.operators.sequence import CHUNK, DEFAULT_CHUNK_ROWS, POS, chunk_rows_of
 from barwise.sinks.files import write_table
@@ -26,6 +28,7 @@ class ChainResult:
     clean: DataFrame
     featured: DataFrame
     alerts: DataFrame
+    positioned: tuple[DataFrame, DataFrame]  # the clean and featured stages with their positions
 
 
 def run_chain(
@@ -36,6 +39,8 @@ def run_chain(
     first_by="seq",
     stage_dir: str | None = None,
     ranked: bool = True,
+    scope: Sequence[str] = (),
+    by_day: bool = False,
 ) -> ChainResult:
     """Clean ``raw`` bars, derive indicators and detect anomalies.
 
@@ -43,13 +48,27 @@ def run_chain(
     Parquet and read back, so several consumers of a stage (reports, counts,
     loads) scan a stored table instead of recomputing the chain. Without
     ``ranked`` the alerts come unordered, for consumers that join or group them.
+
+    Bars without an ``adj_close`` column are judged by their other prices, and no stage
+    returns one. ``scope`` names key columns, such as a run, within which everything is
+    computed apart; they are returned too. ``by_day`` rolls the usable bars of a day up to
+    one bar first.
     """
     rows = chunk_rows or chunk_rows_of(raw.sparkSession) or DEFAULT_CHUNK_ROWS
-    clean_pos = clean_bars_positioned(raw, first_by=first_by, require_adj_close=require_adj_close)
+    keys, adjusted = [*scope, "ticker"], "adj_close" in raw.columns
+    require_adj_close = require_adj_close if adjusted else False
+    usable = usable_bars(raw, scope, first_by, require_adj_close)
+    clean_pos = capped_and_rounded(day_bars(usable, keys) if by_day else usable, scope)
     if stage_dir:
         clean_pos = write_table(clean_pos, os.path.join(stage_dir, "clean"))
-    featured_pos = build_features_positioned(clean_pos, require_adj_close=require_adj_close, chunk_rows=rows)
+    featured_pos = build_features_positioned(clean_pos, keys, require_adj_close=require_adj_close, chunk_rows=rows)
     if stage_dir:
         featured_pos = write_table(featured_pos, os.path.join(stage_dir, "featured"))
-    alerts = find_anomalies(featured_pos, thresholds, chunk_rows=rows, ranked=ranked)
-    return ChainResult(clean=clean_pos.drop(POS), featured=featured_pos.drop(POS, CHUNK), alerts=alerts)
+    alerts = find_anomalies(featured_pos, thresholds, keys, chunk_rows=rows, ranked=ranked)
+    absent = [] if adjusted else ["adj_close"]
+    return ChainResult(
+        clean=clean_pos.drop(POS, *absent),
+        featured=featured_pos.drop(POS, CHUNK, *absent),
+        alerts=alerts.drop(*absent),
+        positioned=(clean_pos, featured_pos),
+    )

@@ -32,7 +32,7 @@ from barwise.plans.chain import run_chain
 from barwise.sinks.files import run_dir, write_csv, write_parquet, write_table
 from barwise.sources import snapshots as snap
 from barwise.sources import vendor
-from barwise.sources.csv_lines import read_csv_lines, scan_csv_lines
+from barwise.sources.csv_lines import CsvScan, classify_csv_lines, read_csv_lines, scan_csv_lines
 from barwise.sources.tables import (
     CSV_LINES,
     PRICE_BARS,
@@ -398,11 +398,17 @@ def _csv_scan(spark: SparkSession, tables_dir: str):
     return scan_csv_lines(read_table(spark, tables_dir, CSV_LINES))
 
 
+def _stored_scan(lines: DataFrame) -> CsvScan:
+    """Parse lines once into a stored table, and put the malformed ones in quarantine."""
+    scan = CsvScan.of_classified(_staged(classify_csv_lines(lines), "csv_lines"))
+    write_parquet(scan.malformed, run_dir(lines.sparkSession, "csv-quarantine"))
+    return scan
+
+
 def csv_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed raw bars of the good lines of the landed CSV files; lines that do not parse
     are stored in quarantine."""
-    scan = _csv_scan(spark, tables_dir)
-    write_parquet(scan.malformed, run_dir(spark, "csv-quarantine"))
+    scan = _stored_scan(read_table(spark, tables_dir, CSV_LINES))
     return scan.bars.drop("has_adj_close")
 
 
@@ -456,14 +462,12 @@ def clean_csv_folder(spark: SparkSession, path: str) -> DataFrame:
 def clean_csv_lines(lines: DataFrame) -> DataFrame:
     """Clean bars from the lines of CSV files; per bar the first (file, line) wins.
 
-    The parsed bars are stored as a stage first: cleaning reads them several
-    times (dedup, positions, cap statistics), and a stored table keeps the
+    The parsed lines are stored as a stage first: the quarantine and cleaning read them
+    several times (dedup, positions, cap statistics), and a stored table keeps the
     text parsing out of those plans, parsed once instead of once per reader.
     Malformed lines go to quarantine, and the cleaned bars are also written as CSV.
     """
-    spark, scan = lines.sparkSession, scan_csv_lines(lines)
-    write_parquet(scan.malformed, run_dir(spark, "csv-quarantine"))
-    bars = _staged(scan.bars, "csv_bars")
+    spark, bars = lines.sparkSession, _stored_scan(lines).bars
     order = F.struct("file_name", "line_no")
     cleaned = clean.clean_bars(bars, first_by=order, require_adj_close=F.col("has_adj_close"), keep=["has_adj_close"])
     cleaned = _staged(cleaned.drop("has_adj_close"), "csv_clean")

@@ -304,8 +304,8 @@ ok AS (SELECT symbol, output_size, fetched_at FROM r WHERE {_STATUS} = 'ok'),
 e AS (SELECT symbol, output_size, fetched_at, count(*) AS entries,
              count(*) FILTER (WHERE "timestamp" IS NULL OR volume IS NULL) AS bad_entries
       FROM ({_PARSED}) GROUP BY ALL)
-SELECT ok.symbol, ok.fetched_at, coalesce(entries, 0) AS entries, coalesce(bad_entries, 0) AS bad_entries,
-       coalesce(bad_entries, 0) = 0 AS accepted
+SELECT ok.symbol, ok.output_size, ok.fetched_at, coalesce(entries, 0) AS entries,
+       coalesce(bad_entries, 0) AS bad_entries, coalesce(entries, 0) > 0 AND coalesce(bad_entries, 0) = 0 AS accepted
 FROM ok LEFT JOIN e USING (symbol, output_size, fetched_at)"""
 
 def _kept_sql(source: str) -> str:

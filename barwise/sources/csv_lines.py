@@ -10,6 +10,7 @@ header (one row per file, which adaptive execution broadcasts).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,9 @@ _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
+BAR, MALFORMED, SKIPPED, HEADER = "bar", "malformed", "skipped", "header"
+
+
 @dataclass
 class CsvScan:
     """Typed rows of the good lines and the quarantined malformed lines."""
@@ -43,9 +47,17 @@ class CsvScan:
     bars: DataFrame
     malformed: DataFrame
 
+    @classmethod
+    def of_classified(cls, lines: DataFrame) -> CsvScan:
+        """Split the lines of :func:`classify_csv_lines`. Store them first where both sides are
+        used, so that every line is parsed once."""
+        good = lines.filter(F.col("outcome") == BAR)
+        bad = lines.filter(F.col("outcome") == MALFORMED)
+        return cls(good.select(*SCANNED_COLUMNS, "has_adj_close"), bad.select("file_name", "line_no", "line"))
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, line_no, line`` of the text files under ``path`` (a file, folder or
+
+def read_csv_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """``file_name, line_no, line`` of the text files under ``path`` (files, a folder or a
     pattern). Lines are numbered from 1 per file; a large file is read and numbered by blocks."""
     rows = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -77,19 +89,19 @@ def _parse(text: Column, kind: str) -> tuple[Column, Column]:
     return F.when(~missing, value), missing | value.isNotNull()
 
 
-def scan_csv_lines(lines: DataFrame) -> CsvScan:
-    """Parse landed CSV lines into typed raw bars under :data:`CSV_BAR_SCHEMA`.
+def classify_csv_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its ``outcome`` and, where that is ``bar``, its values.
 
-    A file's first stored line is its header. Trailing carriage returns are removed; empty lines and repeated header
-    lines are skipped. Good rows keep ``file_name`` and ``line_no`` (the
-    arrival order) and carry ``has_adj_close``, whether their file has that
+    A file's first stored line is its ``header``. Trailing carriage returns are removed;
+    empty lines and repeated header lines are ``skipped``. A line is ``malformed`` unless it
+    has as many fields as its header and every field reads under :data:`CSV_BAR_SCHEMA`;
+    only such lines keep their text. ``has_adj_close`` tells whether the file has that
     column.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
     rows = lines.select("file_name", "line_no", "line", text.alias("_text"))
-    headers = rows.groupBy("file_name").agg(F.min_by("_text", "line_no").alias("_header"))
+    headers = rows.groupBy("file_name").agg(F.min_by("_text", "line_no").alias("_header"), F.min("line_no").alias("_first"))
     body = rows.join(headers, on="file_name", how="inner")
-    body = body.filter((F.col("_text") != "") & (F.col("_text") != F.col("_header")))
     names = F.split(F.col("_header"), ",", -1)
     fields = F.split(F.col("_text"), ",", -1)
     body = body.withColumns({"_names": names, "_fields": fields})
@@ -106,15 +118,24 @@ def scan_csv_lines(lines: DataFrame) -> CsvScan:
         good = good & (F.array_position(F.col("_names"), name) > 0)
     for ok in oks:
         good = good & ok
-    parsed = body.withColumn("_good", good)
-    bars = parsed.filter(F.col("_good")).select(
+    outcome = (
+        F.when(F.col("line_no") == F.col("_first"), HEADER)
+        .when((F.col("_text") == "") | (F.col("_text") == F.col("_header")), SKIPPED)
+        .when(good, BAR)
+        .otherwise(MALFORMED)
+    )
+    parsed = body.withColumn("outcome", outcome)
+    return parsed.select(
         "file_name",
         "line_no",
-        values["ticker"].alias("ticker"),
-        values["timestamp"].alias("timestamp"),
-        *[values[p].alias(p) for p in PRICE_COLUMNS],
-        values["volume"].alias("volume"),
+        "outcome",
+        F.when(F.col("outcome") == MALFORMED, F.col("line")).alias("line"),
+        *[F.when(F.col("outcome") == BAR, values[c]).alias(c) for c in SCANNED_COLUMNS[2:]],
         F.array_contains(F.col("_names"), "adj_close").alias("has_adj_close"),
     )
-    malformed = parsed.filter(~F.col("_good")).select("file_name", "line_no", "line")
-    return CsvScan(bars=bars, malformed=malformed)
+
+
+def scan_csv_lines(lines: DataFrame) -> CsvScan:
+    """The typed raw bars of landed CSV lines, with ``file_name`` and ``line_no`` as arrival
+    order, and the malformed lines (see :func:`classify_csv_lines`)."""
+    return CsvScan.of_classified(classify_csv_lines(lines))
