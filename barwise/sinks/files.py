@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,23 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "barwise-runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def numbered_folders(spark: SparkSession, table: str, key: str, finished: bool = True) -> list[int]:
+    """The numbers of the ``<key>=<number>`` folders of ``table``, by default only of those
+    whose write has finished."""
+    jvm = spark.sparkContext._jvm
+    folders = os.path.join(table, f"{key}=*")
+    pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(folders, "_SUCCESS") if finished else folders)
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    paths = [f.getPath().getParent() if finished else f.getPath() for f in found or []]
+    return sorted(int(p.getName().split("=")[1]) for p in paths)
+
+
+def read_numbered(spark: SparkSession, table: str, key: str, numbers: Iterable[int]) -> DataFrame:
+    """The rows of some numbered folders of ``table``, with their number as column ``key``."""
+    paths = [os.path.join(table, f"{key}={n}") for n in numbers]
+    return spark.read.option("basePath", table).parquet(*paths)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """CSV with a header line; timestamps as ``yyyy-MM-dd HH:mm:ss``."""
     (
