@@ -2,22 +2,25 @@
 
 A snapshot is identified by ``snapshot_key``, the MD5 of the symbol and its
 sorted request parameters, and all its rows share one ``fetched_at``. The store
-is an ordinary Parquet table; lookups are filters and joins, and a put is a
-rewrite of the changed keys.
+is an ordinary Parquet table and a folder of puts, each with the rows of the keys that it
+changed; lookups are filters and joins.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.exprs import PRICE_COLUMNS, ntz_literal
+from barwise.sinks.files import numbered_folders, read_numbered, write_parquet
 
 SNAPSHOT_COLUMNS = ("snapshot_key", "symbol", "output_size", "fetched_at", "timestamp", *PRICE_COLUMNS, "volume")
 MAX_AGE_HOURS = 24
+PUT = "put"  # numbers the puts of a store
 
 
 def snapshot_key(symbol: Column, output_size: Column) -> Column:
@@ -174,9 +177,9 @@ def snapshots_from_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def put_snapshots(store: DataFrame, replies: DataFrame, bars: DataFrame) -> DataFrame:
-    """The store after replacing each key whose newest landed reply is usable and
-    newer than the stored snapshot.
+def changed_snapshots(store: DataFrame, replies: DataFrame, bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keys whose newest landed reply is usable and newer than the stored snapshot,
+    and their new rows, which may be none.
 
     ``replies`` holds one row per distinct landed reply of any status
     (``symbol, output_size, fetched_at, accepted``) and ``bars`` the parsed,
@@ -195,5 +198,32 @@ def put_snapshots(store: DataFrame, replies: DataFrame, bars: DataFrame) -> Data
     new_rows = snapshots_from_bars(bars).join(
         winners, on=["snapshot_key", "symbol", "output_size", "fetched_at"], how="left_semi"
     )
-    kept = store.join(winners.select("snapshot_key"), on="snapshot_key", how="left_anti")
-    return kept.select(*SNAPSHOT_COLUMNS).unionByName(new_rows.select(*SNAPSHOT_COLUMNS))
+    return winners.select("snapshot_key").distinct(), new_rows.select(*SNAPSHOT_COLUMNS)
+
+
+def current_snapshots(base: DataFrame, changes: str) -> DataFrame:
+    """The store: the rows of ``base``, with those of changed keys from the newest put of
+    each key under ``changes``."""
+    spark, bars, keys = base.sparkSession, os.path.join(changes, "bars"), os.path.join(changes, "keys")
+    puts = numbered_folders(spark, keys, PUT)
+    if not puts:
+        return base.select(*SNAPSHOT_COLUMNS)
+    newest = read_numbered(spark, keys, PUT, puts).groupBy("snapshot_key").agg(F.max(PUT).alias(PUT))
+    changed = read_numbered(spark, bars, PUT, puts).join(newest, ["snapshot_key", PUT], "left_semi")
+    kept = base.join(newest, "snapshot_key", "left_anti")
+    return kept.select(*SNAPSHOT_COLUMNS).unionByName(changed.select(*SNAPSHOT_COLUMNS))
+
+
+def put_snapshots(base: DataFrame, changes: str, replies: DataFrame, bars: DataFrame) -> DataFrame:
+    """Put the usable replies into the store and return it.
+
+    Only the rows of changed keys are written, under ``changes``; ``base`` and earlier puts
+    are left as they are. The list of changed keys is written last and makes the put count,
+    so one that stops halfway changes nothing. Of two puts at once, one fails.
+    """
+    spark, folder = base.sparkSession, os.path.join(changes, "bars")
+    keys, rows = changed_snapshots(current_snapshots(base, changes), replies, bars)
+    number = max(numbered_folders(spark, folder, PUT, finished=False), default=0) + 1
+    write_parquet(rows, os.path.join(folder, f"{PUT}={number}"), mode="errorifexists")
+    write_parquet(keys, os.path.join(changes, "keys", f"{PUT}={number}"), mode="errorifexists")
+    return current_snapshots(base, changes)

@@ -58,6 +58,22 @@ def test_a_put_replaces_the_keys_of_newer_usable_replies(spark, scratch_dir):
     assert {r.symbol: r.close for r in new.collect()} == {"NEW": 5.0, "BAD": 1.0, "NEWER": 1.0, "OTHER": 1.0}
 
 
+def test_puts_write_changed_keys_only_and_count_once_complete(spark, scratch_dir):
+    old, changes = store_of(spark, {"A": 50, "B": 50, "C": 50}), os.path.join(scratch_dir, "snapshot-changes")
+
+    def put(*replies):
+        new = runs.put_snapshot_version(old, spark.createDataFrame(list(replies), REPLY_SCHEMA), scratch_dir)
+        return {r.symbol: r.close for r in new.collect()}
+
+    assert put(reply("A", 9, "5.0")) == {"A": 5.0, "B": 1.0, "C": 1.0}
+    assert [r.symbol for r in spark.read.parquet(os.path.join(changes, "bars", "put=1")).collect()] == ["A"]
+    # a put that stopped before its keys were written
+    store_of(spark, {"B": 1}).write.parquet(os.path.join(changes, "bars", "put=2"))
+    assert put(reply("A", 8, "6.0"), reply("C", 8, "7.0")) == {"A": 6.0, "B": 1.0, "C": 7.0}
+    assert put(reply("A", 8, "6.0")) == {"A": 6.0, "B": 1.0, "C": 7.0}
+    assert spark.read.parquet(os.path.join(changes, "bars", "put=4")).count() == 0
+
+
 def test_a_refresh_replaces_touched_tickers_only(spark, scratch_dir):
     raw = bars_frame(spark, flat_bars(30, "T") + flat_bars(30, "U"))
     raw = raw.withColumn("landed_at", F.when(F.col("ticker") == "T", F.lit("2025-02-01")).otherwise("2024-01-01").cast("timestamp_ntz"))
