@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from barwise.operators.anomalies import (
 from barwise.operators.clean import round_prices, usable_bars
 from barwise.operators.daily import day_bars
 from barwise.operators.episodes import alert_episodes
+from barwise.operators.features import FEATURED_COLUMNS
 from barwise.operators.quantiles import exact_medians
 from barwise.operators.reports import alert_priority_summary
 from barwise.operators.sequence import POS, chunk_rows_of
@@ -34,6 +35,7 @@ from barwise.plans.jobs import DEFAULT_AS_OF
 from barwise.plans.runs import ANOMALY_ALERTS, jdbc_url, store_run
 from barwise.sinks.files import run_dir, write_csv, write_parquet, write_table
 from barwise.sinks.jdbc import format_timestamps, load_table
+from barwise.sinks.releases import ReleaseOutcome, latest_run, publish
 from barwise.sources import vendor
 from barwise.sources.history import restatements, vendor_history
 from barwise.sources.snapshots import distinct_symbols
@@ -71,6 +73,26 @@ def replay_runs(raw: DataFrame, run_times: Sequence[dt.datetime], log: str, url:
     return spark.read.schema(alerts.schema).parquet(os.path.join(log, "*")).select("run_at", *ALERT_COLUMNS)
 
 
+def publish_run_as_of(
+    spark: SparkSession,
+    tables_dir: str,
+    run_at: dt.datetime,
+    store: str,
+    write: Callable[[DataFrame, str], None] = write_parquet,
+) -> ReleaseOutcome:
+    """Run the chain over the bars that had landed by ``run_at`` and are not dated later, and
+    publish its featured rows and alerts together (see :func:`barwise.sinks.releases.publish`).
+    A run that is the latest published one is not computed again."""
+    if latest_run(spark, store) == run_at:
+        return ReleaseOutcome(True)
+    raw, limit = read_table(spark, tables_dir, PRICE_BARS), ntz_literal(run_at)
+    seen = raw.filter((F.col("landed_at") <= limit) & (F.col("timestamp") <= limit))
+    folder = run_dir(spark, "publish-stages")
+    result = run_chain(seen, chunk_rows=chunk_rows_of(spark), stage_dir=folder, ranked=False)
+    alerts = write_table(result.alerts.select(*ALERT_COLUMNS), os.path.join(folder, "alerts"))
+    return publish(result.featured.select(*FEATURED_COLUMNS), alerts, run_at, store, write)
+
+
 def replay_missed_runs(
     spark: SparkSession, tables_dir: str, run_times: Sequence[dt.datetime] = MISSED_RUNS, log: str | None = None
 ) -> DataFrame:
