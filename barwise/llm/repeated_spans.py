@@ -255,5 +255,5 @@ def repeated_spans(
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What every document loses when long repeated strings are removed."""
-    return repeated_spans(read_corpus(spark, tables_dir, "documents")).drop("spans")
+    """What every document loses when long repeated strings are removed, and where."""
+    return repeated_spans(read_corpus(spark, tables_dir, "documents"))

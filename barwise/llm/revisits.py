@@ -46,10 +46,11 @@ def _lower_names(headers: Column) -> Column:
 def resolve_revisits(captures: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """``record_id, url, source_id, outcome, headers, body`` of every revisit.
 
-    ``captures`` has ``record_id`` (unique), ``url``, ``captured_at`` (timestamp), ``status``,
+    ``captures`` has ``record_id``, ``url``, ``captured_at`` (timestamp), ``status``,
     ``headers`` (map) and ``body``. ``outcome`` is ``resolved``, ``changed`` (the validators
     differ) or ``missing`` (no earlier full response); only resolved revisits get a source and a body.
     At equal times the smaller record id is earlier. Records without URL or time are never a source.
+    A revisit that is repeated is resolved each time; of full responses with one id, one counts.
     """
     rows = captures.select(
         "record_id",
@@ -69,11 +70,11 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
     within = Window.partitionBy("url", "slice").orderBy("captured_at", "record_id").rowsBetween(Window.unboundedPreceding, -1)
     found = points.withColumn("own", F.max("full").over(within)).filter("full IS NULL")
     found = found.join(carried, ["url", "slice"], "left")
-    found = found.select("record_id", F.coalesce("own", "carried")["record_id"].alias("source_id"))
+    found = found.groupBy("record_id").agg(F.max(F.coalesce("own", "carried")["record_id"]).alias("source_id"))
 
     sources = rows.filter(full).select(
         F.col("record_id").alias("source_id"), F.col("headers").alias("stored"), F.col("body").alias("content")
-    )
+    ).dropDuplicates(["source_id"])
     revisits = rows.filter("status = 304").drop("body", "status", "slice", "captured_at")
     joined = revisits.join(found, "record_id", "left").join(sources, "source_id", "left")
     tags = [F.regexp_replace(F.col(h)["etag"], "^W/", "") for h in ("headers", "stored")]

@@ -22,6 +22,7 @@ from barwise.llm.pieces import SPACE, default_model, load_pieces
 
 DEAD = -1
 MAX_CACHED_WORDS = 500_000
+MAX_CACHED_LENGTH = 32  # longer words rarely repeat and are counted each time
 
 
 class LongestMatchCounter:
@@ -74,15 +75,17 @@ class LongestMatchCounter:
 
 
 class _WordCounts(dict):
-    """Counts of the words seen lately."""
+    """Counts of the short words seen lately."""
 
     def __init__(self, counter: LongestMatchCounter):
         self._counter = counter
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-        self[word] = count = self._counter.count(word)
+        count = self._counter.count(word)
+        if len(word) <= MAX_CACHED_LENGTH:
+            if len(self) >= MAX_CACHED_WORDS:
+                self.clear()
+            self[word] = count
         return count
 
 
