@@ -72,11 +72,15 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
     found = found.join(carried, ["url", "slice"], "left")
     found = found.groupBy("record_id").agg(F.max(F.coalesce("own", "carried")["record_id"]).alias("source_id"))
 
+    # revisits without a source keep their own id in the key, which spreads them over the tasks
     sources = rows.filter(full).select(
-        F.col("record_id").alias("source_id"), F.col("headers").alias("stored"), F.col("body").alias("content")
-    ).dropDuplicates(["source_id"])
+        F.struct(F.lit(True).alias("found"), F.col("record_id").alias("id")).alias("source"),
+        F.col("headers").alias("stored"),
+        F.col("body").alias("content"),
+    ).dropDuplicates(["source"])
+    source = F.struct(F.col("source_id").isNotNull().alias("found"), F.coalesce("source_id", "record_id").alias("id"))
     revisits = rows.filter("status = 304").drop("body", "status", "slice", "captured_at")
-    joined = revisits.join(found, "record_id", "left").join(sources, "source_id", "left")
+    joined = revisits.join(found, "record_id", "left").withColumn("source", source).join(sources, "source", "left")
     tags = [F.regexp_replace(F.col(h)["etag"], "^W/", "") for h in ("headers", "stored")]
     dates = [F.col(h)["last-modified"] for h in ("headers", "stored")]
     agrees = F.coalesce(tags[0] == tags[1], dates[0] == dates[1], F.lit(True))
