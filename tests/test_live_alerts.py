@@ -7,6 +7,9 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
+import pandas_chain
+import pytest
 from conftest import BAR_SCHEMA, data_dir
 from pyspark.sql import functions as F
 
@@ -57,3 +60,30 @@ def test_batches_and_restarts_change_no_alert(spark, scratch_dir):
         return sorted(found)
 
     assert alerts("at-once", ["true"]) == alerts("in-parts", parts)
+
+
+def expected_alerts(bars: pd.DataFrame) -> pd.DataFrame:
+    """Alerts on arrival in plain pandas, one ticker at a time."""
+    prices, parts = ["open", "high", "low", "close", "adj_close"], []
+    valid = bars.dropna(subset=["ticker", "timestamp", *prices, "volume"])
+    valid = valid[((valid[prices] >= 0) & (valid[prices] <= 10_000)).all(axis=1) & (valid.timestamp <= valid.landed_at)]
+    for _, rows in valid.groupby("ticker"):
+        rows = rows.sort_values(["landed_at", "seq"])
+        landed, times = rows.landed_at.to_numpy(), rows.timestamp.to_numpy()
+        before = np.searchsorted(landed, landed - np.timedelta64(2, "m"), side="left")
+        in_time = (before == 0) | (np.maximum.accumulate(times)[before - 1] <= times)
+        rows = pandas_chain.usable(rows[in_time], prices).sort_values("timestamp")
+        so_far = rows.volume.expanding()
+        cap = (so_far.mean() + 3 * so_far.std()).where(so_far.std() > 0, np.inf)
+        parts.append(rows.assign(volume=np.minimum(rows.volume, cap), **{p: np.rint(rows[p] * 100) / 100 for p in prices}))
+    found = pandas_chain.judged(pandas_chain.featured(pd.concat(parts)))
+    return found.loc[found.anomaly_type.notna(), ["ticker", "timestamp", "close", "volume", "vwap", "anomaly_type", "severity"]]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_alerts_equal_a_plain_calculation(spark, scale):
+    if not os.path.isdir(data_dir(scale)):
+        pytest.skip("no such table folder")
+    bars = spark.read.parquet(os.path.join(data_dir(scale), "price_bars.parquet")).toPandas()
+    got = live.live_alerts(spark, data_dir(scale)).toPandas()
+    pandas_chain.assert_equal(got, expected_alerts(bars), ["ticker", "timestamp"])
