@@ -249,3 +249,12 @@ def test_revisits_take_the_latest_earlier_full_response(spark):
     assert (found[3].source_id, found[3].body) == (1, "old")
     assert found[3].headers == {"etag": "W/1", "content-length": "3", "date": "d"}
     assert (found[4].outcome, found[5].outcome) == ("changed", "missing")
+
+
+def test_repeated_archive_records_are_resolved_each(spark):
+    schema = "record_id bigint, url string, captured_at timestamp, status int, headers map<string,string>, body string"
+    at = [dt.datetime(2024, 1, 1, h) for h in range(3)]
+    full, revisit, lost = (1, "http://a.b/", at[1], 200, {}, "text"), (2, "http://a.b/", at[2], 304, {}, None), (3, "http://a.b/", at[0], 304, {}, None)
+    rows = [full, full, revisit, revisit, lost]
+    found = revisits.resolve_revisits(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((r.record_id, r.outcome, r.body) for r in found) == [(2, "resolved", "text")] * 2 + [(3, "missing", None)]
