@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions.exprs import div, rolling, rows_frame
 from barwise.operators.features import FEATURED_COLUMNS
-from barwise.operators.sequence import CHUNK, DEFAULT_CHUNK_ROWS, HALO, POS, chunk_window, with_chunks, with_positions
+from barwise.operators.sequence import CHUNK, DEFAULT_CHUNK_ROWS, HALO, chunk_window, with_chunks, with_key_positions
 
 PRICE_SPIKE = "Price Spike"
 VOLUME_SHOCK = "Volume Shock"
@@ -60,12 +60,12 @@ def detector_frame(
 
     ``featured`` comes from :func:`barwise.operators.features.build_features_positioned`.
     Adds ``price_ma_20``, ``price_std_20``, ``z_score``, ``_volume_ma`` and
-    ``_volume_ratio`` (the recomputed volume mean and ratio). The featured
-    rows are renumbered densely (their feature-stage chunks serve as position
-    buckets) and chunked again with a halo of ``window - 1`` rows.
+    ``_volume_ratio`` (the recomputed volume mean and ratio). Rows that still carry
+    their feature-stage ``_chunk`` get dense positions first; then all are chunked
+    again with a halo of ``window - 1`` rows.
     """
     keys = list(keys)
-    rows = with_positions(featured.drop(POS), keys, order_col="timestamp", bucket=F.col(CHUNK)).drop(CHUNK)
+    rows = with_key_positions(featured, keys) if CHUNK in featured.columns else featured
     rows = with_chunks(rows, halo=window - 1, chunk_rows=chunk_rows)
     w = rows_frame(chunk_window(keys), window)
     close = F.col("close")
@@ -177,8 +177,8 @@ def find_anomalies(
 ) -> DataFrame:
     """Alerts of the three detectors, one per bar, ranked by severity.
 
-    ``featured`` must carry the feature stage's ``_pos`` and ``_chunk``
-    (:func:`barwise.operators.features.build_features_positioned`).
+    ``featured`` must carry positions, as from
+    :func:`barwise.operators.features.build_features_positioned`.
     """
     keys = list(keys)
     extra = [c for c in keys if c != "ticker"]

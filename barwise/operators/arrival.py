@@ -25,7 +25,15 @@ from barwise.operators.clean import (
     within_price_bounds,
 )
 from barwise.operators.features import build_features_positioned
-from barwise.operators.sequence import CHUNK, HALO, POS, with_chunks, with_positions, with_running_sums
+from barwise.operators.sequence import (
+    CHUNK,
+    HALO,
+    POS,
+    with_chunks,
+    with_key_positions,
+    with_positions,
+    with_running_sums,
+)
 from barwise.sinks.files import write_table
 
 GRACE = dt.timedelta(minutes=2)
@@ -102,4 +110,5 @@ def alerts_on_arrival(
     clean = write_table(clean, os.path.join(folder, "clean"))
     featured = build_features_positioned(clean, ["ticker"], require_adj_close=True, chunk_rows=chunk_rows)
     featured = write_table(featured, os.path.join(folder, "featured"))
+    featured = with_key_positions(featured, ["ticker"], os.path.join(folder, "featured-chunks"))
     return find_anomalies(featured, thresholds, ["ticker"], chunk_rows=chunk_rows, ranked=False)

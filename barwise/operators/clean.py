@@ -15,7 +15,7 @@ first delivery removes the bar altogether. The cap sees only surviving rows.
 
 :func:`clean_bars` composes the steps. Its positioned variant also returns each
 bar's dense per-ticker position (see :mod:`barwise.operators.sequence`), which
-the indicator stage reuses, so the chain shuffles the bars by ticker-day once.
+the indicator stage reuses, so the chain shuffles the bars by ticker and month once.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.exprs import PRICE_COLUMNS, nan_to_null, round_half_even
-from barwise.operators.sequence import POS, with_positions
+from barwise.operators.sequence import POS, month_bucket, with_positions
 
 BAR_KEY = ("ticker", "timestamp")
 CLEAN_COLUMNS = ("ticker", "timestamp", "open", "high", "low", "close", "adj_close", "volume", "is_clean")
@@ -201,7 +201,7 @@ def usable_bars(
     must = [*scope, *BAR_KEY, "open", "high", "low", "close", "volume"]
     rows = rows.na.drop(how="any", subset=must)
     # the position pass adds this filter to one of its two reads; stating it here lets them share one
-    rows = rows.filter(F.to_date("timestamp").isNotNull())
+    rows = rows.filter(month_bucket("timestamp").isNotNull())
     if isinstance(require_adj_close, bool):
         if require_adj_close:
             rows = rows.filter(F.col("adj_close").isNotNull())

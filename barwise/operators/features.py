@@ -144,7 +144,7 @@ def build_features_positioned(
     require_adj_close=True,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
-    """Featured bars plus ``_pos`` and ``_chunk`` of the feature stage.
+    """Featured bars plus their ``_chunk`` and ``_pos``, the rank among its featured bars.
 
     ``require_adj_close`` is as in cleaning: a boolean, or a boolean column
     telling per row whether a missing ``adj_close`` counts as missing.
@@ -159,7 +159,8 @@ def build_features_positioned(
             rows = rows.filter(F.col("adj_close").isNotNull())
     else:
         rows = rows.filter(F.col("adj_close").isNotNull() | ~require_adj_close)
-    return rows.select(*extra, *FEATURED_COLUMNS, POS, CHUNK)
+    rank = F.row_number().over(chunk_window(keys)) - 1
+    return rows.withColumn(POS, rank).select(*extra, *FEATURED_COLUMNS, POS, CHUNK)
 
 
 def build_features(clean: DataFrame, **kwargs) -> DataFrame:

@@ -13,7 +13,8 @@ per key:
    counts rows per ``(key, bucket)`` (a partial aggregation), turns the counts
    into offsets with a window over that small table, and adds a ``row_number``
    within each bucket. Buckets are bounded slices of the order axis (a calendar
-   day of bar time), so no task ever sees a whole hot key.
+   month of bar time), so no task ever sees a whole hot key, and the table of
+   counts stays far smaller than the rows even for one bar a day.
 2. :func:`with_chunks` assigns ``chunk = pos div chunk_rows`` and copies the last
    ``halo`` rows of each chunk into the next one, flagged ``_halo``. A trailing
    frame of up to ``halo + 1`` rows evaluated per ``(key, chunk)`` is then exact
@@ -21,6 +22,8 @@ per key:
 3. :func:`with_running_sums` computes cumulative sums from a key's first row:
    per-chunk totals (small) are prefix-summed and added to the in-chunk
    cumulative sum.
+4. :func:`with_key_positions` closes the gaps that dropped rows leave: ranks within
+   a chunk plus the counts of the chunks before it are dense positions again.
 
 All steps are DataFrame operations; the only full shuffles are the bucket
 exchange and the chunk exchange.
@@ -33,6 +36,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwise.sinks.files import write_table
+
 POS = "_pos"
 CHUNK = "_chunk"
 HALO = "_halo"
@@ -44,10 +49,10 @@ _BUCKET = "_bucket"
 DEFAULT_CHUNK_ROWS = 1_000_000
 
 
-def day_bucket(order_col: str = "timestamp") -> Column:
-    """The calendar day of ``order_col``: a bucket that is monotone in time and
-    holds at most one day of bars per key."""
-    return F.to_date(F.col(order_col))
+def month_bucket(order_col: str = "timestamp") -> Column:
+    """The calendar month of ``order_col``: a bucket that is monotone in time and holds
+    about 21 daily bars per key, or at most 2.7 million bars of one second."""
+    return F.trunc(F.col(order_col), "MM")
 
 
 def with_positions(
@@ -69,7 +74,7 @@ def with_positions(
     every row on the way, which saves a separate join on a possibly hot key.
     """
     keys = list(keys)
-    bucket = day_bucket(order_col) if bucket is None else bucket
+    bucket = month_bucket(order_col) if bucket is None else bucket
     rows = df.withColumn(_BUCKET, bucket)
     counts = rows.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias("_n"), *bucket_aggs)
     if per_key is not None:
@@ -85,6 +90,24 @@ def with_positions(
     )
 
 
+def with_key_positions(df: DataFrame, keys: Sequence[str], folder: str | None = None) -> DataFrame:
+    """Turn ``_pos``, each row's 0-based rank within its ``(keys, _chunk)``, into its rank
+    within ``keys``; ``_chunk`` is dropped.
+
+    Only one row per key and chunk is joined. With ``folder`` that table is stored there
+    first, so its size is known when the join is planned: a small one is broadcast and
+    the rows stay where they are, a large one is shuffled.
+    """
+    keys = list(keys)
+    before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    counts = df.groupBy(*keys, CHUNK).agg((F.max(POS) + 1).alias("_n"))
+    offsets = counts.select(*keys, CHUNK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    if folder:
+        offsets = write_table(offsets, folder)
+    rows = df.join(offsets, on=[*keys, CHUNK]).withColumn(POS, F.col("_offset") + F.col(POS))
+    return rows.select(*[c for c in df.columns if c != CHUNK])
+
+
 def with_chunks(df: DataFrame, halo: int, chunk_rows: int = DEFAULT_CHUNK_ROWS, pos_col: str = POS) -> DataFrame:
     """Add ``_chunk`` and ``_halo``; the last ``halo`` rows of each chunk also
     appear in the next chunk with ``_halo = true``."""

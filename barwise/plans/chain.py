@@ -17,7 +17,7 @@ from barwise.operators.anomalies import Thresholds, find_anomalies
 from barwise.operators.clean import capped_and_rounded, usable_bars
 from barwise.operators.daily import day_bars
 from barwise.operators.features import build_features_positioned
-from barwise.operators.sequence import CHUNK, DEFAULT_CHUNK_ROWS, POS, chunk_rows_of
+from barwise.operators.sequence import CHUNK, DEFAULT_CHUNK_ROWS, POS, chunk_rows_of, with_key_positions
 from barwise.sinks.files import write_table
 
 
@@ -57,6 +57,7 @@ def run_chain(
     rows = chunk_rows or chunk_rows_of(raw.sparkSession) or DEFAULT_CHUNK_ROWS
     keys, adjusted = [*scope, "ticker"], "adj_close" in raw.columns
     require_adj_close = require_adj_close if adjusted else False
+    absent = [] if adjusted else ["adj_close"]
     usable = usable_bars(raw, scope, first_by, require_adj_close)
     clean_pos = capped_and_rounded(day_bars(usable, keys) if by_day else usable, scope)
     if stage_dir:
@@ -64,11 +65,13 @@ def run_chain(
     featured_pos = build_features_positioned(clean_pos, keys, require_adj_close=require_adj_close, chunk_rows=rows)
     if stage_dir:
         featured_pos = write_table(featured_pos, os.path.join(stage_dir, "featured"))
+    featured = featured_pos.drop(POS, CHUNK, *absent)
+    if stage_dir:
+        featured_pos = with_key_positions(featured_pos, keys, os.path.join(stage_dir, "featured-chunks"))
     alerts = find_anomalies(featured_pos, thresholds, keys, chunk_rows=rows, ranked=ranked)
-    absent = [] if adjusted else ["adj_close"]
     return ChainResult(
         clean=clean_pos.drop(POS, *absent),
-        featured=featured_pos.drop(POS, CHUNK, *absent),
+        featured=featured,
         alerts=alerts.drop(*absent),
         positioned=(clean_pos, featured_pos),
     )

@@ -78,10 +78,7 @@ def _indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _detectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = chunk_rows_of(spark)
-    clean_pos = _staged(_clean_positioned(spark, tables_dir), "clean")
-    featured = _staged(build_features_positioned(clean_pos, chunk_rows=rows), "featured")
-    return detector_frame(featured, chunk_rows=rows)
+    return detector_frame(_chain(spark, tables_dir).positioned[1], chunk_rows=chunk_rows_of(spark))
 
 
 # --- cleaning -------------------------------------------------------------

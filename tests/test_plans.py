@@ -28,10 +28,16 @@ def test_chain_has_no_python_udf_and_windows_by_chunk(spark):
             # a window over bars: always one chunk of a ticker, never a whole ticker
             assert "_chunk" in names, names
         else:
-            # windows over the small per-day and per-chunk tables
+            # windows over the small per-month and per-chunk tables
             assert not ordered_by or ordered_by[0] in ("_bucket", "_chunk", "timestamp"), (names, ordered_by)
 
 
+def test_stored_stages_shuffle_the_featured_bars_once(spark, scratch_dir):
+    bars = spark.read.parquet(os.path.join(data_dir("sf0.001"), "price_bars.parquet"))
+    plan = _plan(run_chain(bars, stage_dir=scratch_dir, ranked=False).alerts)
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_scan_prunes_columns_for_narrow_jobs(spark):
     from barwise.plans import jobs
 
