@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm.common import ascii_lower, read_corpus
+from barwise.llm.common import ascii_lower, read_corpus, stored
 
 WINDOW_WORDS = 10
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -56,17 +56,24 @@ def _candidates_by_set(rows: DataFrame, windows: DataFrame, widths: list[int]) -
 
 
 def _candidates_by_join(rows: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
-    """Candidate hits through a join of all window hashes, for sets too large to ship."""
+    """Candidate hits through a join of all window hashes, for sets too large to ship.
+
+    Only positions and hashes are joined; the words of a hit are then read from its own row.
+    """
+    rows = stored(rows, "document-words")
     every = [
         f"transform(if(size(words) >= {w}, sequence(1, size(words) - {w - 1}), array()), "
         f"i -> struct(i AS start, {w} AS width, xxhash64(slice(words, i, {w})) AS hash))"
         for w in widths
     ]
-    starts = rows.select("row", "id", "n_words", F.explode_outer(F.expr(f"concat({', '.join(every)})")).alias("at"))
-    texts = windows.select(F.col("hash").alias("_hash"), F.col("width").alias("_width"), "words").distinct()
-    joined = starts.join(texts, (F.col("at.hash") == F.col("_hash")) & (F.col("at.width") == F.col("_width")), "left")
-    hit = F.when(F.col("words").isNotNull(), F.struct("at.start", "at.width", "words"))
-    return joined.select("row", "id", "n_words", hit.alias("hit"))
+    starts = rows.select("row", F.inline(F.expr(f"concat({', '.join(every)})")))
+    found = starts.join(windows.select("hash", "width").distinct(), ["hash", "width"])
+    found = found.groupBy("row").agg(F.collect_list(F.struct("start", "width")).alias("found"))
+    hits = F.expr(
+        "transform(found, h -> struct(h.start AS start, h.width AS width, "
+        "array_join(slice(words, h.start, h.width), ' ') AS words))"
+    )
+    return rows.join(found, "row", "left").select("row", "id", "n_words", F.explode_outer(hits).alias("hit"))
 
 
 def _covered(spans: Column) -> Column:

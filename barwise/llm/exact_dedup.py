@@ -2,8 +2,8 @@
 
 Texts are equal when they are identical after lower-casing A-Z. Every text is
 reduced to the SHA-256 digest of its normalised UTF-8 bytes. The digests are
-dealt to index partitions, and each partition holds a cuckoo filter over its
-live digests: two candidate buckets per digest, four slots each, a 16-bit
+dealt to index partitions, and each partition holds cuckoo filters over its
+live digests, one after the other by first byte: two candidate buckets per digest, four slots each, a 16-bit
 fingerprint per slot. The full digest is stored beside its fingerprint, so a
 fingerprint hit is verified against the bucket's content, and a table that
 overflows is rebuilt at twice the size from the stored keys.
@@ -160,10 +160,16 @@ def _records_batch(records, id_type: pa.DataType) -> pa.RecordBatch:
 
 
 def _index_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index, id_type = CuckooIndex(), None
+    """The live record of every digest. The records come in order of their digests' first
+    byte, and each byte has an index of its own, so one of 256 is in memory at a time."""
+    index, byte, id_type = CuckooIndex(), None, None
     for batch in batches:
         id_type = batch.schema.field("keep_id").type
         for digest, doc_id, row, copies in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if digest[0] != byte:
+                if len(index):
+                    yield _records_batch(((r.digest, r.keep, r.copies) for r in index.records()), id_type)
+                index, byte = CuckooIndex(), digest[0]
             index.add_copies(digest, (doc_id is not None, doc_id, row), copies)
     if len(index):
         yield _records_batch(((r.digest, r.keep, r.copies) for r in index.records()), id_type)
@@ -183,7 +189,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         rows.mapInArrow(_digest_batches, f"doc_id {id_type}, row bigint, digest binary"), "text-digests"
     )
     record = f"digest binary, keep_id {id_type}, keep_row bigint, group_size bigint"
-    index = digests.mapInArrow(_merge_batches, record).repartition("digest").mapInArrow(_index_partition, record)
+    merged = digests.mapInArrow(_merge_batches, record).repartition("digest")
+    index = merged.sortWithinPartitions(F.substring("digest", 1, 1)).mapInArrow(_index_partition, record)
     return digests.join(index, "digest").select(
         "doc_id",
         "keep_id",
