@@ -26,7 +26,7 @@ from barwise.operators.anomalies import (
     volume_shocks,
 )
 from barwise.operators.clean import clean_bars_positioned
-from barwise.operators.features import build_features, build_features_positioned, indicator_frame
+from barwise.operators.features import build_features, indicator_frame
 from barwise.operators.sequence import chunk_rows_of
 from barwise.plans.chain import run_chain
 from barwise.sinks.files import run_dir, write_csv, write_parquet, write_table
