@@ -9,6 +9,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barwise.llm import decontamination, exact_dedup, jaccard_join, repeated_spans, revisits, sharding, token_counts
@@ -109,6 +110,25 @@ def test_similar_groups_match_brute_force(spark):
         assert all(r.n_shingles == len(sets[r.doc_id]) for r in rows)
 
 
+def test_shared_signatures_take_one_row_and_link_in_place():
+    def packed(part, marks, nodes):
+        columns = [pa.array([part], pa.int32())]
+        kinds = ((marks, np.uint32), (nodes, np.int64), ([2] * len(marks), np.uint16))
+        columns += [pa.array([np.array(c, k).tobytes()], pa.binary()) for c, k in kinds]
+        return pa.RecordBatch.from_arrays(columns, ["part", "signatures", "nodes", "tags"])
+
+    many = range(100, 100 + 2 * jaccard_join.MOST_IN_ROW + 1)  # too many sets for one row
+    batches = [packed(0, [7, 8], [1, 2]), packed(0, [7, 9], [3, 2]), packed(1, [7] * len(many), many)]
+    rows = [r for b in jaccard_join._shared(iter(batches)) for r in b.to_pylist()]
+    assert (rows[0]["hub"], rows[0]["nodes"]) == (None, [1, 3])
+    assert len(rows) == 4 and len({r["hub"] for r in rows[1:]}) == 1 and rows[1]["hub"] is not None
+    every = np.full(jaccard_join.FILTER_BITS // 32, 2**32 - 1, np.uint32)
+    found = list(jaccard_join._star_links(every)(jaccard_join._shared(iter(batches))))
+    links = [tuple(r.values()) for b in found for r in b.to_pylist()]
+    assert (3, 1) in links and {b for a, b in links if a >= 100} == {rows[1]["hub"]}
+    assert {a for a, _ in links if a >= 100} == set(many)
+
+
 @pytest.mark.parametrize("group_contexts", [100_000, 2])
 def test_repeated_spans_match_brute_force(spark, group_contexts):
     rng = random.Random(9)
