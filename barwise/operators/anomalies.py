@@ -21,12 +21,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from barwise.functions.exprs import div, rolling, rows_frame
 from barwise.operators.features import FEATURED_COLUMNS
-from barwise.operators.sequence import CHUNK, DEFAULT_CHUNK_ROWS, HALO, chunk_window, with_chunks, with_key_positions
+from barwise.operators.sequence import (
+    CHUNK,
+    DEFAULT_CHUNK_ROWS,
+    HALO,
+    POS,
+    chunk_offsets,
+    chunk_window,
+    with_chunks,
+    with_key_positions,
+)
+from barwise.sinks.files import write_table
 
 PRICE_SPIKE = "Price Spike"
 VOLUME_SHOCK = "Volume Shock"
@@ -50,6 +61,41 @@ class Thresholds:
     vwap_premium: float = 2.0
 
 
+def window_statistics(rows: WindowSpec, window: int = DETECTOR_WINDOW) -> dict[str, Column]:
+    """Means and deviation of the last ``window`` rows of an ordered window."""
+    frame = rows_frame(rows, window)
+    return {
+        "price_ma_20": rolling(F.avg, "close", window, frame),
+        "price_std_20": rolling(F.stddev_samp, "close", window, frame),
+        "_volume_ma": rolling(F.avg, "volume", window, frame),
+    }
+
+
+def with_joined_statistics(
+    featured: DataFrame, keys: Sequence[str], folder: str, window: int = DETECTOR_WINDOW
+) -> DataFrame:
+    """Make the :func:`window_statistics` of single chunks those of whole keys, and ``_pos``
+    the rank within the key; ``_chunk`` is dropped.
+
+    Only a chunk's first rows look back into the chunk before. They are computed again from
+    the rows next to chunk borders, so the other rows stay where they are. ``featured`` is a
+    stored table; the small table of chunks is stored in ``folder``.
+    """
+    keys, near = list(keys), window - 1
+    chunks = write_table(chunk_offsets(featured, keys), folder)
+    cut = chunks.filter("_offset > 0")
+    if cut.isEmpty():  # every key lies in one chunk
+        return featured.drop(CHUNK)
+    rows = featured.join(chunks, [*keys, CHUNK])
+    first = (F.col(POS) < near) & (F.col("_offset") > 0)
+    rows = rows.withColumns({"_first": first, "_last": F.col(POS) >= F.col("_n") - near})
+    rows = rows.withColumn(POS, F.col("_offset") + F.col(POS))
+    borders = rows.filter("_first OR _last").join(cut.select(*keys).distinct(), keys, "left_semi")
+    borders = borders.withColumns(window_statistics(Window.partitionBy(*keys).orderBy(POS), window))
+    columns = [c for c in featured.columns if c != CHUNK]
+    return rows.filter("NOT _first").select(*columns).unionByName(borders.filter("_first").select(*columns))
+
+
 def detector_frame(
     featured: DataFrame,
     keys: Sequence[str] = ("ticker",),
@@ -62,27 +108,25 @@ def detector_frame(
     Adds ``price_ma_20``, ``price_std_20``, ``z_score``, ``_volume_ma`` and
     ``_volume_ratio`` (the recomputed volume mean and ratio). Rows that still carry
     their feature-stage ``_chunk`` get dense positions first; then all are chunked
-    again with a halo of ``window - 1`` rows.
+    again with a halo of ``window - 1`` rows. Rows from :func:`with_joined_statistics`
+    have the windows already.
     """
     keys = list(keys)
+    if "_volume_ma" in featured.columns:
+        return _with_ratios(featured)
     rows = with_key_positions(featured, keys) if CHUNK in featured.columns else featured
     rows = with_chunks(rows, halo=window - 1, chunk_rows=chunk_rows)
-    w = rows_frame(chunk_window(keys), window)
-    close = F.col("close")
-    rows = rows.withColumns(
-        {
-            "price_ma_20": rolling(F.avg, "close", window, w),
-            "price_std_20": rolling(F.stddev_samp, "close", window, w),
-            "_volume_ma": rolling(F.avg, "volume", window, w),
-        }
-    )
-    rows = rows.withColumns(
+    rows = _with_ratios(rows.withColumns(window_statistics(chunk_window(keys), window)))
+    return rows.filter(~F.col(HALO)).drop(HALO, CHUNK)
+
+
+def _with_ratios(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
         {
-            "z_score": F.try_divide(close - F.col("price_ma_20"), F.col("price_std_20")),
+            "z_score": F.try_divide(F.col("close") - F.col("price_ma_20"), F.col("price_std_20")),
             "_volume_ratio": div("volume", "_volume_ma"),
         }
     )
-    return rows.filter(~F.col(HALO)).drop(HALO, CHUNK)
 
 
 def _is_spike(t: Thresholds):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.exprs import PRICE_COLUMNS, ntz_literal
-from barwise.operators.anomalies import Thresholds, find_anomalies
+from barwise.operators.anomalies import Thresholds, find_anomalies, window_statistics, with_joined_statistics
 from barwise.operators.clean import (
     CLEAN_COLUMNS,
     capped_volume,
@@ -29,8 +29,8 @@ from barwise.operators.sequence import (
     CHUNK,
     HALO,
     POS,
+    chunk_window,
     with_chunks,
-    with_key_positions,
     with_positions,
     with_running_sums,
 )
@@ -108,7 +108,8 @@ def alerts_on_arrival(
     Stages are stored in ``folder``."""
     clean = capped_so_far(usable_bars(without_late_rows(valid)), chunk_rows)
     clean = write_table(clean, os.path.join(folder, "clean"))
-    featured = build_features_positioned(clean, ["ticker"], require_adj_close=True, chunk_rows=chunk_rows)
+    statistics = window_statistics(chunk_window(["ticker"]))
+    featured = build_features_positioned(clean, ["ticker"], True, chunk_rows, statistics)
     featured = write_table(featured, os.path.join(folder, "featured"))
-    featured = with_key_positions(featured, ["ticker"], os.path.join(folder, "featured-chunks"))
+    featured = with_joined_statistics(featured, ["ticker"], os.path.join(folder, "featured-chunks"))
     return find_anomalies(featured, thresholds, ["ticker"], chunk_rows=chunk_rows, ranked=False)

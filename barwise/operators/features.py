@@ -33,7 +33,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.exprs import div, ln_ratio, rolling, rows_frame
@@ -143,9 +143,11 @@ def build_features_positioned(
     keys: Sequence[str] = ("ticker",),
     require_adj_close=True,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    further: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Featured bars plus their ``_chunk`` and ``_pos``, the rank among its featured bars.
 
+    ``further`` adds columns with windows over a chunk's featured bars, which are at hand here.
     ``require_adj_close`` is as in cleaning: a boolean, or a boolean column
     telling per row whether a missing ``adj_close`` counts as missing.
     """
@@ -159,8 +161,9 @@ def build_features_positioned(
             rows = rows.filter(F.col("adj_close").isNotNull())
     else:
         rows = rows.filter(F.col("adj_close").isNotNull() | ~require_adj_close)
-    rank = F.row_number().over(chunk_window(keys)) - 1
-    return rows.withColumn(POS, rank).select(*extra, *FEATURED_COLUMNS, POS, CHUNK)
+    further = {**(further or {}), "_rank": F.row_number().over(chunk_window(keys)) - 1}
+    rows = rows.withColumns(further).withColumn(POS, F.col("_rank")).drop("_rank")
+    return rows.select(*extra, *FEATURED_COLUMNS, *[c for c in further if c != "_rank"], POS, CHUNK)
 
 
 def build_features(clean: DataFrame, **kwargs) -> DataFrame:

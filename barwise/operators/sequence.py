@@ -36,8 +36,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.sinks.files import write_table
-
 POS = "_pos"
 CHUNK = "_chunk"
 HALO = "_halo"
@@ -90,22 +88,20 @@ def with_positions(
     )
 
 
-def with_key_positions(df: DataFrame, keys: Sequence[str], folder: str | None = None) -> DataFrame:
+def with_key_positions(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Turn ``_pos``, each row's 0-based rank within its ``(keys, _chunk)``, into its rank
-    within ``keys``; ``_chunk`` is dropped.
-
-    Only one row per key and chunk is joined. With ``folder`` that table is stored there
-    first, so its size is known when the join is planned: a small one is broadcast and
-    the rows stay where they are, a large one is shuffled.
-    """
+    within ``keys``; ``_chunk`` is dropped. Only one row per key and chunk is joined."""
     keys = list(keys)
+    rows = df.join(chunk_offsets(df, keys), on=[*keys, CHUNK]).withColumn(POS, F.col("_offset") + F.col(POS))
+    return rows.select(*[c for c in df.columns if c != CHUNK])
+
+
+def chunk_offsets(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``*keys, _chunk, _n, _offset``: the rows of each chunk, and those in the key's chunks
+    before it. ``_pos`` is the rank within the chunk."""
     before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     counts = df.groupBy(*keys, CHUNK).agg((F.max(POS) + 1).alias("_n"))
-    offsets = counts.select(*keys, CHUNK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    if folder:
-        offsets = write_table(offsets, folder)
-    rows = df.join(offsets, on=[*keys, CHUNK]).withColumn(POS, F.col("_offset") + F.col(POS))
-    return rows.select(*[c for c in df.columns if c != CHUNK])
+    return counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
 
 
 def with_chunks(df: DataFrame, halo: int, chunk_rows: int = DEFAULT_CHUNK_ROWS, pos_col: str = POS) -> DataFrame:

@@ -13,11 +13,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from barwise.operators.anomalies import Thresholds, find_anomalies
+from barwise.operators.anomalies import Thresholds, find_anomalies, window_statistics, with_joined_statistics
 from barwise.operators.clean import capped_and_rounded, usable_bars
 from barwise.operators.daily import day_bars
 from barwise.operators.features import build_features_positioned
-from barwise.operators.sequence import CHUNK, DEFAULT_CHUNK_ROWS, POS, chunk_rows_of, with_key_positions
+from barwise.operators.sequence import CHUNK, DEFAULT_CHUNK_ROWS, POS, chunk_rows_of, chunk_window
 from barwise.sinks.files import write_table
 
 
@@ -62,12 +62,14 @@ def run_chain(
     clean_pos = capped_and_rounded(day_bars(usable, keys) if by_day else usable, scope)
     if stage_dir:
         clean_pos = write_table(clean_pos, os.path.join(stage_dir, "clean"))
-    featured_pos = build_features_positioned(clean_pos, keys, require_adj_close=require_adj_close, chunk_rows=rows)
+    # stored featured bars carry the detectors' windows, which spares shuffling them again
+    statistics = window_statistics(chunk_window(keys)) if stage_dir else {}
+    featured_pos = build_features_positioned(clean_pos, keys, require_adj_close, rows, statistics)
     if stage_dir:
         featured_pos = write_table(featured_pos, os.path.join(stage_dir, "featured"))
-    featured = featured_pos.drop(POS, CHUNK, *absent)
+    featured = featured_pos.drop(POS, CHUNK, *statistics, *absent)
     if stage_dir:
-        featured_pos = with_key_positions(featured_pos, keys, os.path.join(stage_dir, "featured-chunks"))
+        featured_pos = with_joined_statistics(featured_pos, keys, os.path.join(stage_dir, "featured-chunks"))
     alerts = find_anomalies(featured_pos, thresholds, keys, chunk_rows=rows, ranked=ranked)
     return ChainResult(
         clean=clean_pos.drop(POS, *absent),

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import re
 
+import pandas as pd
 from conftest import data_dir
 
 from barwise.plans.chain import run_chain
@@ -35,7 +36,7 @@ def test_chain_has_no_python_udf_and_windows_by_chunk(spark):
 def test_stored_stages_shuffle_the_featured_bars_once(spark, scratch_dir):
     bars = spark.read.parquet(os.path.join(data_dir("sf0.001"), "price_bars.parquet"))
     plan = _plan(run_chain(bars, stage_dir=scratch_dir, ranked=False).alerts)
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange hashpartitioning") == 0
 
 
 def test_scan_prunes_columns_for_narrow_jobs(spark):
@@ -52,3 +53,15 @@ def test_filters_reach_the_scan(spark):
 
     plan = _plan(jobs.past_bars(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(timestamp)" in plan
+
+
+def test_stored_stages_give_the_same_alerts_in_short_chunks(spark, scratch_dir):
+    bars = spark.read.parquet(os.path.join(data_dir("sf0.001"), "price_bars.parquet"))
+    columns = ["ticker", "timestamp", "anomaly_type", "price_std_20", "severity", "volume_ma_20"]
+    whole = run_chain(bars, ranked=False).alerts.select(columns).toPandas()
+    result = run_chain(bars, chunk_rows=30, stage_dir=scratch_dir, ranked=False)
+    short = result.alerts.select(columns).toPandas()
+    by_bar = [f.sort_values(columns[:2]).reset_index(drop=True) for f in (whole, short)]
+    pd.testing.assert_frame_equal(*by_bar, rtol=1e-9)
+    ranks = result.positioned[1].groupBy("ticker").agg({"_pos": "max", "*": "count"}).collect()
+    assert len(ranks) > 1 and all(r["max(_pos)"] == r["count(1)"] - 1 for r in ranks)
