@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 from itertools import product
 
 import numpy as np
@@ -10,9 +11,11 @@ import pandas as pd
 import pandas_chain as plain
 import pytest
 from conftest import bars_frame, data_dir, flat_bars, weekdays
+from pyspark.sql import functions as F
 
 from barwise.operators.quantiles import exact_medians
 from barwise.plans import jobs, runs, scheduled
+from barwise.sinks.files import shared_dir
 from barwise.sources import vendor
 from barwise.sources.history import restatements, vendor_history
 
@@ -90,6 +93,27 @@ def test_a_late_bar_changes_the_alerts_of_later_runs_only(spark, scratch_dir):
     assert again.count() == 1
 
 
+def test_a_run_without_new_bars_logs_the_alerts_of_the_run_before(spark, scratch_dir):
+    days = weekdays(48)
+    spike = (days[44], 200, 201, 199, 200, 1000)
+    landed = bars_frame(spark, [*flat_bars(44), ("T", *spike), *flat_bars(44, "U"), ("U", *spike), ("U", days[46], *spike[1:])])
+    times = [days[45], days[46], days[47]]
+    news = scheduled.runs_with_news(landed, times)
+    assert {r.ticker: sorted(r.news) for r in news.collect()} == {"T": times[:1], "U": times[:2]}
+    assert scheduled.seen_by_runs(landed, times, news).groupBy("ticker").count().collect() == [("T", 45), ("U", 45 + 46)]
+    got = scheduled.replay_runs(landed, times, scratch_dir + "/log").filter(F.col("timestamp") == days[44])
+    assert sorted((r.run_at, r.ticker) for r in got.collect()) == [(t, u) for t in times for u in "TU"]
+
+
+def test_replays_keep_no_stages(spark, scratch_dir):
+    days = weekdays(46)
+    landed = bars_frame(spark, [*flat_bars(45), ("T", days[45], 200, 201, 199, 200, 1000)])
+    landed.write.parquet(scratch_dir + "/price_bars.parquet")
+    before = set(glob.glob(shared_dir(spark) + "/barwise-runs/*-stages-*"))
+    scheduled.replay_missed_runs(spark, scratch_dir, [days[45]], scratch_dir + "/log")
+    assert set(glob.glob(shared_dir(spark) + "/barwise-runs/*-stages-*")) == before
+
+
 def test_day_bars(spark, folder, raw):
     prices = [*PRICES, "adj_close"]
     usable = plain.usable(raw, prices).sort_values("timestamp")
