@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from barwise.operators.quantiles import exact_medians
 from barwise.plans import jobs, runs, scheduled
 from barwise.sinks.files import shared_dir
+from barwise.sinks.releases import published
 from barwise.sources import vendor
 from barwise.sources.history import restatements, vendor_history
 
@@ -105,12 +106,14 @@ def test_a_run_without_new_bars_logs_the_alerts_of_the_run_before(spark, scratch
     assert sorted((r.run_at, r.ticker) for r in got.collect()) == [(t, u) for t in times for u in "TU"]
 
 
-def test_replays_keep_no_stages(spark, scratch_dir):
+def test_replays_and_releases_keep_no_stages(spark, scratch_dir):
     days = weekdays(46)
     landed = bars_frame(spark, [*flat_bars(45), ("T", days[45], 200, 201, 199, 200, 1000)])
     landed.write.parquet(scratch_dir + "/price_bars.parquet")
     before = set(glob.glob(shared_dir(spark) + "/barwise-runs/*-stages-*"))
     scheduled.replay_missed_runs(spark, scratch_dir, [days[45]], scratch_dir + "/log")
+    assert scheduled.publish_run_as_of(spark, scratch_dir, days[45], scratch_dir + "/published").succeeded
+    assert published(spark, scratch_dir + "/published").counts() == {"daily_trades": 26, "anomaly_alerts": 1}
     assert set(glob.glob(shared_dir(spark) + "/barwise-runs/*-stages-*")) == before
 
 
