@@ -18,7 +18,7 @@ from barwise.functions.exprs import ntz_literal
 from barwise.operators.anomalies import ALERT_COLUMNS, rank_alerts
 from barwise.operators.arrival import GRACE, alerts_on_arrival, horizons, valid_rows
 from barwise.operators.sequence import chunk_rows_of
-from barwise.sinks.files import numbered_folders, run_dir
+from barwise.sinks.files import numbered_folders, read_numbered, run_dir
 from barwise.sources.tables import PRICE_BARS
 from barwise.streaming.refresh import (
     BATCH,
@@ -40,19 +40,19 @@ def _reached(spark: SparkSession, folder: str, before: int) -> dt.datetime | Non
     return times.agg(F.max("reached")).first()[0]
 
 
-def _alerts_between(
-    history: DataFrame, folder: str, previous: dt.datetime | None, reached: dt.datetime | None
-) -> DataFrame:
-    """The alerts of the bars settled after ``previous`` and by ``reached``; ``None`` stands
-    for the start and the end of the input."""
+def _settled_and_waiting(
+    history: DataFrame, folder: str, previous: dt.datetime | None, reached: dt.datetime
+) -> tuple[DataFrame, DataFrame]:
+    """The alerts of the bars settled after ``previous`` (``None``: the start of the input) and
+    by ``reached``, and those that the bars still waiting have if no more rows land."""
     valid = valid_rows(history)
     alerts = alerts_on_arrival(valid, os.path.join(folder, "stages"), chunk_rows_of(history.sparkSession))
     if previous:
         alerts = alerts.join(horizons(valid, previous, "_from"), "ticker", "left")
         alerts = alerts.filter(F.col("_from").isNull() | (F.col("timestamp") >= F.col("_from")))
-    if reached:
-        alerts = alerts.join(horizons(valid, reached, "_to"), "ticker").filter(F.col("timestamp") < F.col("_to"))
-    return alerts.select(*ALERT_COLUMNS)
+    alerts = alerts.join(horizons(valid, reached, "_to"), "ticker", "left")
+    settled = F.coalesce(F.col("timestamp") < F.col("_to"), F.lit(False))
+    return alerts.filter(settled).select(*ALERT_COLUMNS), alerts.filter(~settled).select(*ALERT_COLUMNS)
 
 
 def raise_alerts(stream: DataFrame, folder: str, available_now: bool = True) -> StreamRun:
@@ -72,18 +72,29 @@ def raise_alerts(stream: DataFrame, folder: str, available_now: bool = True) ->
         if previous:
             recent = recent.filter(F.col("landed_at") >= ntz_literal(previous - GRACE))
         history = landed_bars(spark, landed, schema, batch_id + 1, touched_buckets(recent))
-        history = history.join(recent.select("ticker").distinct(), "ticker", "left_semi").select(*schema.names)
-        write_batch(_alerts_between(history, folder, previous, reached), os.path.join(folder, "alerts"), batch_id)
+        touched = recent.select("ticker").distinct()
+        history = history.join(touched, "ticker", "left_semi").select(*schema.names)
+        settled, waiting = _settled_and_waiting(history, folder, previous, reached)
+        # a touched ticker without waiting alerts gets a row too, which replaces its earlier ones
+        write_batch(touched.join(waiting, "ticker", "left"), os.path.join(folder, "waiting"), batch_id)
+        write_batch(settled, os.path.join(folder, "alerts"), batch_id)
 
     return start_stream(stream, handle, folder, available_now)
 
 
 def close_alerts(spark: SparkSession, folder: str, schema) -> None:
-    """Log the alerts of the bars still waiting, once the input has ended for good."""
+    """Log the alerts of the bars still waiting, once the input has ended for good. They are
+    known from the last batch that looked at their ticker."""
     last = max(numbered_folders(spark, os.path.join(folder, "progress"), BATCH), default=-1)
-    history = landed_bars(spark, os.path.join(folder, "landed"), schema, last + 1, list(range(BUCKETS)))
-    waiting = _alerts_between(history, folder, _reached(spark, folder, last + 1), None)
-    write_batch(waiting, os.path.join(folder, "alerts"), last + 1)
+    judged = numbered_folders(spark, os.path.join(folder, "waiting"), BATCH)
+    if judged:
+        rows = read_numbered(spark, os.path.join(folder, "waiting"), BATCH, judged)
+        newest = rows.groupBy("ticker").agg(F.max(BATCH).alias(BATCH))
+        waiting = rows.join(newest, ["ticker", BATCH]).filter("timestamp IS NOT NULL")
+    else:  # no batch had rows to judge
+        history = landed_bars(spark, os.path.join(folder, "landed"), schema, last + 1, list(range(BUCKETS)))
+        waiting = alerts_on_arrival(valid_rows(history), os.path.join(folder, "stages"), chunk_rows_of(spark))
+    write_batch(waiting.select(*ALERT_COLUMNS), os.path.join(folder, "alerts"), last + 1)
 
 
 def logged_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pandas_chain
 import pytest
-from conftest import BAR_SCHEMA, data_dir
+from conftest import BAR_SCHEMA, bars_frame, data_dir, flat_bars, weekdays
 from pyspark.sql import functions as F
 
 from barwise.operators.arrival import capped_so_far, without_late_rows
@@ -62,6 +62,17 @@ def test_batches_and_restarts_change_no_alert(spark, scratch_dir):
     assert alerts("at-once", ["true"]) == alerts("in-parts", parts)
 
 
+def test_waiting_bars_are_not_judged_again_at_the_end(spark, scratch_dir, monkeypatch):
+    last = weekdays(46)[45]
+    bars = bars_frame(spark, [*flat_bars(45), ("T", last, 200, 201, 199, 200, 1000), *flat_bars(45, "U")])
+    bars.write.parquet(scratch_dir + "/price_bars.parquet")
+    live.raise_alerts(refresh.read_stream(spark, scratch_dir, "price_bars"), scratch_dir + "/run").query.awaitTermination()
+    assert live.logged_alerts(spark, scratch_dir + "/run").count() == 0
+    monkeypatch.setattr(live, "alerts_on_arrival", None)
+    live.close_alerts(spark, scratch_dir + "/run", bars.schema)
+    assert [(r.ticker, r.timestamp) for r in live.logged_alerts(spark, scratch_dir + "/run").collect()] == [("T", last)]
+
+
 def expected_alerts(bars: pd.DataFrame) -> pd.DataFrame:
     """Alerts on arrival in plain pandas, one ticker at a time."""
     prices, parts = ["open", "high", "low", "close", "adj_close"], []
