@@ -9,6 +9,7 @@ import re
 import pandas as pd
 from conftest import data_dir
 
+from barwise.operators.clean import capped_and_rounded, usable_bars
 from barwise.plans.chain import run_chain
 
 
@@ -39,6 +40,20 @@ def test_stored_stages_shuffle_the_featured_bars_once(spark, scratch_dir):
     assert plan.count("Exchange hashpartitioning") == 0
 
 
+def test_first_deliveries_and_positions_share_a_shuffle(spark):
+    bars = spark.read.parquet(os.path.join(data_dir("sf0.001"), "price_bars.parquet"))
+    plan = _plan(capped_and_rounded(usable_bars(bars)))
+    by_bar = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "timestamp#" in line]
+    assert by_bar == [] and plan.count("REPARTITION_BY_COL") == 2  # the rows and their counts, one reused at run time
+
+
+def test_featured_bars_for_reports_carry_no_detector_windows(spark, scratch_dir):
+    bars = spark.read.parquet(os.path.join(data_dir("sf0.001"), "price_bars.parquet"))
+    result = run_chain(bars, stage_dir=scratch_dir, ranked=False, detect=False)
+    assert "price_std_20" not in result.positioned[1].columns
+    assert result.alerts.count() == run_chain(bars, ranked=False).alerts.count()
+
+
 def test_scan_prunes_columns_for_narrow_jobs(spark):
     from barwise.plans import jobs
 
