@@ -88,6 +88,7 @@ def test_a_refresh_replaces_touched_tickers_only(spark, scratch_dir):
     for name in ("featured", "alerts"):
         left = spark.read.parquet(os.path.join(after, name)).filter("timestamp = TIMESTAMP_NTZ'2026-01-02 12:00:00'")
         assert [r.ticker for r in left.collect()] == ["U"]
+    assert not os.path.exists(os.path.join(after, "stages", "alerts"))  # the new alerts are written once
 
 
 def test_csv_files_are_read_from_a_folder(spark, scratch_dir):
