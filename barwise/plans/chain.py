@@ -17,7 +17,7 @@ from barwise.operators.anomalies import Thresholds, find_anomalies, window_stati
 from barwise.operators.clean import capped_and_rounded, usable_bars
 from barwise.operators.daily import day_bars
 from barwise.operators.features import build_features_positioned
-from barwise.operators.sequence import CHUNK, DEFAULT_CHUNK_ROWS, POS, chunk_rows_of, chunk_window
+from barwise.operators.sequence import BUCKET, CHUNK, DEFAULT_CHUNK_ROWS, POS, chunk_rows_of, chunk_window
 from barwise.sinks.files import write_table
 
 
@@ -61,7 +61,8 @@ def run_chain(
     require_adj_close = require_adj_close if adjusted else False
     absent = [] if adjusted else ["adj_close"]
     usable = usable_bars(raw, scope, first_by, require_adj_close)
-    clean_pos = capped_and_rounded(day_bars(usable, keys) if by_day else usable, scope)
+    usable = day_bars(usable, [*keys, BUCKET]) if by_day else usable  # a day lies in one bucket
+    clean_pos = capped_and_rounded(usable, scope)
     if stage_dir:
         clean_pos = write_table(clean_pos, os.path.join(stage_dir, "clean"))
     # stored featured bars carry the detectors' windows, which spares shuffling them again

@@ -47,6 +47,12 @@ def test_first_deliveries_and_positions_share_a_shuffle(spark):
     assert by_bar == [] and plan.count("REPARTITION_BY_COL") == 2  # the rows and their counts, one reused at run time
 
 
+def test_day_bars_need_no_shuffle_of_their_own(spark):
+    bars = spark.read.parquet(os.path.join(data_dir("sf0.001"), "price_bars.parquet"))
+    plan = _plan(run_chain(bars, by_day=True).clean)
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "_day#" in line]
+
+
 def test_featured_bars_for_reports_carry_no_detector_windows(spark, scratch_dir):
     bars = spark.read.parquet(os.path.join(data_dir("sf0.001"), "price_bars.parquet"))
     result = run_chain(bars, stage_dir=scratch_dir, ranked=False, detect=False)
