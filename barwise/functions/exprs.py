@@ -36,8 +36,7 @@ def col(c: str | Column) -> Column:
 
 def nan_to_null(c: str | Column) -> Column:
     """Map ``NaN`` to ``NULL``; everything else, infinities included, passes through."""
-    c = col(c)
-    return F.when(~F.isnan(c), c)
+    return F.nanvl(col(c), F.lit(None))  # states ``c`` once, which keeps nested formulas short
 
 
 def finite_or_null(c: str | Column) -> Column:

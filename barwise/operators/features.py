@@ -90,6 +90,10 @@ def indicator_frame(
     keys = list(keys)
     short, long_ = periods
     rows = with_chunks(clean, halo=max(LOOKBACK_ROWS, long_), chunk_rows=chunk_rows)
+    rows = rows.withColumn("typical_price", (F.col("high") + F.col("low") + F.col("close")) / 3)
+    rows = with_running_sums(
+        rows, keys, {"_cum_pv": F.col("typical_price") * F.col("volume"), "_cum_v": F.col("volume")}
+    )
     w = chunk_window(keys)
     close = F.col("close")
     # window values first, each computed once; the formulas below only read columns
@@ -102,34 +106,32 @@ def indicator_frame(
             f"volume_ma_{long_}": rolling(F.avg, "volume", long_, rows_frame(w, long_)),
             f"high_{short}d": rolling(F.max, "high", short, rows_frame(w, short)),
             f"low_{short}d": rolling(F.min, "low", short, rows_frame(w, short)),
+            "vwap": div("_cum_pv", "_cum_v"),
         }
     )
     rows = rows.withColumns(
         {
             "daily_return": div(close, "_prev_close") - 1,
             "log_return": ln_ratio(close, F.col("_prev_close")),
-            "typical_price": (F.col("high") + F.col("low") + close) / 3,
             f"returns_{short}d": div(close, f"_close_{short}") - 1,
             f"returns_{long_}d": div(close, f"_close_{long_}") - 1,
+            "vwap_premium": div(close - F.col("vwap"), F.col("vwap")) * 100,
+            "volume_ratio": div("volume", f"volume_ma_{long_}"),
             "high_low_range": div(F.col("high") - F.col("low"), close) * 100,
+            "price_position": div(close - F.col(f"low_{short}d"), F.col(f"high_{short}d") - F.col(f"low_{short}d"))
+            * 100,
             "day_of_week": F.weekday("timestamp"),
             "month": F.month("timestamp"),
         }
-    ).drop("_prev_close", f"_close_{short}", f"_close_{long_}")
+    ).drop("_prev_close", f"_close_{short}", f"_close_{long_}", "_cum_pv", "_cum_v")
+    # These windows come last: filters on the formulas above stay above them and read finished
+    # columns, where they would otherwise work every formula out a second time.
     rows = rows.withColumns(
         {
             f"volatility_{short}d": rolling(F.stddev_samp, "daily_return", short, rows_frame(w, short)),
             f"volatility_{long_}d": rolling(F.stddev_samp, "daily_return", long_, rows_frame(w, long_)),
-            "volume_ratio": div("volume", f"volume_ma_{long_}"),
-            "price_position": div(close - F.col(f"low_{short}d"), F.col(f"high_{short}d") - F.col(f"low_{short}d"))
-            * 100,
         }
     )
-    rows = with_running_sums(
-        rows, keys, {"_cum_pv": F.col("typical_price") * F.col("volume"), "_cum_v": F.col("volume")}
-    )
-    rows = rows.withColumn("vwap", div("_cum_pv", "_cum_v")).drop("_cum_pv", "_cum_v")
-    rows = rows.withColumn("vwap_premium", div(close - F.col("vwap"), F.col("vwap")) * 100)
     return rows.filter(~F.col(HALO)).drop(HALO)
 
 

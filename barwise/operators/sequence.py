@@ -161,9 +161,8 @@ def with_running_sums(
     )
     running = chunk_window(keys, pos_col).rowsBetween(Window.unboundedPreceding, 0)
     out = df.join(bases, on=[*keys, CHUNK], how="left")
-    for name, expr in values.items():
-        out = out.withColumn(name, F.col(f"_b_{name}") + F.sum(F.when(own, expr)).over(running))
-    return out.drop(*[f"_b_{name}" for name in values])
+    sums = {name: F.col(f"_b_{name}") + F.sum(F.when(own, expr)).over(running) for name, expr in values.items()}
+    return out.withColumns(sums).drop(*[f"_b_{name}" for name in values])
 
 
 def with_running_max_before(df: DataFrame, keys: Sequence[str], value: str, out: str, pos_col: str = POS) -> DataFrame:

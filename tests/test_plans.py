@@ -9,7 +9,10 @@ import re
 import pandas as pd
 from conftest import data_dir
 
-from barwise.operators.clean import capped_and_rounded, usable_bars
+from barwise.operators.anomalies import window_statistics
+from barwise.operators.clean import capped_and_rounded, clean_bars_positioned, usable_bars
+from barwise.operators.features import build_features_positioned
+from barwise.operators.sequence import chunk_window
 from barwise.plans.chain import run_chain
 
 
@@ -86,3 +89,18 @@ def test_stored_stages_give_the_same_alerts_in_short_chunks(spark, scratch_dir):
     pd.testing.assert_frame_equal(*by_bar, rtol=1e-9)
     ranks = result.positioned[1].groupBy("ticker").agg({"_pos": "max", "*": "count"}).collect()
     assert len(ranks) > 1 and all(r["max(_pos)"] == r["count(1)"] - 1 for r in ranks)
+
+
+def test_generated_code_of_the_indicators_is_short_enough_to_compile(spark, scratch_dir):
+    bars = spark.read.parquet(os.path.join(data_dir("sf0.001"), "price_bars.parquet"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        clean = clean_bars_positioned(bars)
+        featured = build_features_positioned(clean, further=window_statistics(chunk_window(["ticker"])))
+        debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+        code = debug.codegenString(featured._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000  # the JVM interprets longer methods instead of compiling them
