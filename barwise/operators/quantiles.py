@@ -14,9 +14,11 @@ SKETCH_ACCURACY = 10_000
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``*keys, median`` of ``value`` per group, the mean of the middle two for an even count.
 
-    No group is collected. A quantile sketch finds two values that enclose the middle; rows
-    below them are only counted, and the few distinct values between them are ranked.
-    ``NULL`` values do not count; a group without any value is left out. Keys are not ``NULL``.
+    No group is collected. A quantile sketch finds two values that enclose the middle. Rows
+    below them are only counted, rows above them are left out, and the few distinct values
+    between them are ranked, so memory does not grow with the rows. The table of groups is
+    broadcast. ``NULL`` values do not count; a group without any value is left out. Keys are
+    not ``NULL``.
     """
     keys = list(keys)
     rows = rows.filter(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_value"))
@@ -24,11 +26,12 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     enclosing = F.percentile_approx("_value", [0.5 - slack, 0.5 + slack], SKETCH_ACCURACY)
     groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_total"), enclosing.alias("_between"))
     groups = groups.select(*keys, "_total", F.col("_between")[0].alias("_least"), F.col("_between")[1].alias("_most"))
-    values = rows.groupBy(*keys, "_value").agg(F.count(F.lit(1)).alias("_n")).join(groups, keys)
-    below = values.filter("_value < _least").groupBy(*keys).agg(F.sum("_n").alias("_below"))
+    # the rows below become one NULL value, which sorts first
+    between = F.when(F.col("_value") >= F.col("_least"), F.col("_value")).alias("_value")
+    middle = rows.join(F.broadcast(groups), keys).filter("_value <= _most").groupBy(*keys, "_total", between)
     so_far = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_value").rowsBetween(Window.unboundedPreceding, 0))
-    middle = values.filter("_value BETWEEN _least AND _most").withColumn("_upto", so_far).join(below, keys, "left")
-    upto = F.col("_upto") + F.coalesce("_below", F.lit(0))
+    middle = middle.agg(F.count(F.lit(1)).alias("_n")).withColumn("_upto", so_far)
+    upto = F.col("_upto")
 
     def ranked(rank):  # the value at a rank counted from 1
         return F.max(F.when((rank > upto - F.col("_n")) & (rank <= upto), F.col("_value")))

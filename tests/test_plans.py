@@ -12,6 +12,7 @@ from conftest import data_dir
 from barwise.operators.anomalies import window_statistics
 from barwise.operators.clean import capped_and_rounded, clean_bars_positioned, usable_bars
 from barwise.operators.features import build_features_positioned
+from barwise.operators.quantiles import exact_medians
 from barwise.operators.sequence import chunk_window
 from barwise.plans.chain import run_chain
 
@@ -104,3 +105,11 @@ def test_generated_code_of_the_indicators_is_short_enough_to_compile(spark, scra
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
     assert sizes and max(sizes) < 8000  # the JVM interprets longer methods instead of compiling them
+
+
+def test_medians_group_only_the_values_near_the_middle(spark):
+    rows = spark.range(1000).selectExpr("id % 3 AS g", "CAST(id AS double) AS x")
+    plan = _plan(exact_medians(rows, ["g"], "x"))
+    assert "SortMergeJoin" not in plan
+    read = plan.split("BroadcastHashJoin", 1)[1]
+    assert not re.findall(r"HashAggregate\(keys=\[[^\]]*_value", read)
