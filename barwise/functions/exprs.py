@@ -13,7 +13,7 @@ analytics depend on:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -81,6 +81,24 @@ def rolling(agg, x: str | Column, n: int, window: WindowSpec) -> Column:
     return F.when(F.count(v).over(window) == n, agg(v).over(window))
 
 
+def _over_whole_frame(agg, x: str | Column, n: int, window: WindowSpec) -> Column:
+    """Like :func:`rolling` for aggregates that turn ``NaN`` if any value is. A sliding frame
+    takes up all its rows again for every row, so their values are not counted there."""
+    v = F.coalesce(finite_or_null(x), F.lit(float("nan")))
+    rows_so_far = F.row_number().over(window.rowsBetween(Window.unboundedPreceding, 0))
+    return F.when(rows_so_far >= n, nan_to_null(agg(v).over(window)))
+
+
+def rolling_mean(x: str | Column, n: int, window: WindowSpec) -> Column:
+    """Mean over a frame of ``n`` rows, ``NULL`` unless all ``n`` values are finite."""
+    return _over_whole_frame(F.sum, x, n, window) / n
+
+
+def rolling_deviation(x: str | Column, n: int, window: WindowSpec) -> Column:
+    """Sample deviation over a frame of ``n`` rows, ``NULL`` unless all ``n`` values are finite."""
+    return _over_whole_frame(F.stddev_samp, x, n, window)
+
+
 def rows_frame(window: WindowSpec, n: int) -> WindowSpec:
     """The trailing frame of ``n`` rows, the current row included."""
     return window.rowsBetween(-(n - 1), 0)

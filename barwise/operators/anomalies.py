@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from barwise.functions.exprs import div, rolling, rows_frame
+from barwise.functions.exprs import div, rolling_deviation, rolling_mean, rows_frame
 from barwise.operators.features import FEATURED_COLUMNS
 from barwise.operators.sequence import (
     CHUNK,
@@ -65,9 +65,9 @@ def window_statistics(rows: WindowSpec, window: int = DETECTOR_WINDOW) -> dict[s
     """Means and deviation of the last ``window`` rows of an ordered window."""
     frame = rows_frame(rows, window)
     return {
-        "price_ma_20": rolling(F.avg, "close", window, frame),
-        "price_std_20": rolling(F.stddev_samp, "close", window, frame),
-        "_volume_ma": rolling(F.avg, "volume", window, frame),
+        "price_ma_20": rolling_mean("close", window, frame),
+        "price_std_20": rolling_deviation("close", window, frame),
+        "_volume_ma": rolling_mean("volume", window, frame),
     }
 
 

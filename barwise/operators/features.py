@@ -36,7 +36,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwise.functions.exprs import div, ln_ratio, rolling, rows_frame
+from barwise.functions.exprs import div, ln_ratio, rolling, rolling_deviation, rolling_mean, rows_frame
 from barwise.operators.clean import CLEAN_COLUMNS
 from barwise.operators.sequence import (
     CHUNK,
@@ -102,8 +102,8 @@ def indicator_frame(
             "_prev_close": F.lag("close", 1).over(w),
             f"_close_{short}": F.lag("close", short).over(w),
             f"_close_{long_}": F.lag("close", long_).over(w),
-            f"volume_ma_{short}": rolling(F.avg, "volume", short, rows_frame(w, short)),
-            f"volume_ma_{long_}": rolling(F.avg, "volume", long_, rows_frame(w, long_)),
+            f"volume_ma_{short}": rolling_mean("volume", short, rows_frame(w, short)),
+            f"volume_ma_{long_}": rolling_mean("volume", long_, rows_frame(w, long_)),
             f"high_{short}d": rolling(F.max, "high", short, rows_frame(w, short)),
             f"low_{short}d": rolling(F.min, "low", short, rows_frame(w, short)),
             "vwap": div("_cum_pv", "_cum_v"),
@@ -128,8 +128,8 @@ def indicator_frame(
     # columns, where they would otherwise work every formula out a second time.
     rows = rows.withColumns(
         {
-            f"volatility_{short}d": rolling(F.stddev_samp, "daily_return", short, rows_frame(w, short)),
-            f"volatility_{long_}d": rolling(F.stddev_samp, "daily_return", long_, rows_frame(w, long_)),
+            f"volatility_{short}d": rolling_deviation("daily_return", short, rows_frame(w, short)),
+            f"volatility_{long_}d": rolling_deviation("daily_return", long_, rows_frame(w, long_)),
         }
     )
     return rows.filter(~F.col(HALO)).drop(HALO)

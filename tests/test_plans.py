@@ -8,7 +8,10 @@ import re
 
 import pandas as pd
 from conftest import data_dir
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from barwise.functions.exprs import rolling_deviation, rolling_mean, rows_frame
 from barwise.operators.anomalies import window_statistics
 from barwise.operators.clean import capped_and_rounded, clean_bars_positioned, usable_bars
 from barwise.operators.features import build_features_positioned
@@ -113,3 +116,13 @@ def test_medians_group_only_the_values_near_the_middle(spark):
     assert "SortMergeJoin" not in plan
     read = plan.split("BroadcastHashJoin", 1)[1]
     assert not re.findall(r"HashAggregate\(keys=\[[^\]]*_value", read)
+
+
+def test_sliding_means_and_deviations_need_no_counts(spark):
+    x = [1.0, 2.0, 4.0, None, 5.0, 5.0, 5.0, float("inf"), 1.0, 2.0, 3.0]
+    rows = spark.createDataFrame(list(enumerate(x)), "i int, x double")
+    frame = rows_frame(Window.partitionBy(F.lit(1)).orderBy("i"), 3)
+    out = rows.select("i", rolling_mean("x", 3, frame).alias("mean"), rolling_deviation("x", 3, frame).alias("sd"))
+    assert "count(" not in _plan(out)
+    got = {r["i"]: (r["mean"], r["sd"]) for r in out.collect() if r["mean"] is not None or r["sd"] is not None}
+    assert sorted(got) == [2, 6, 10] and got[6] == (5.0, 0.0) and got[10] == (2.0, 1.0)
