@@ -67,12 +67,8 @@ def dedup_bars(df: DataFrame, keys: Sequence[str] = BAR_KEY, first_by: str | Col
     keys = list(keys)
     order = F.col(first_by) if isinstance(first_by, str) else first_by
     rest = [c for c in df.columns if c not in keys]
-    first = (
-        df.groupBy(*keys)
-        .agg(F.min_by(F.struct(*rest), order).alias("_first"))
-        .select(*keys, *[F.col("_first")[c].alias(c) for c in rest])
-    )
-    return first.select(*df.columns)
+    # one min_by per column: numbers are aggregated by hash, where a struct of them needs a sort
+    return df.groupBy(*keys).agg(*[F.min_by(c, order).alias(c) for c in rest]).select(*df.columns)
 
 
 def filter_price_bounds(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions.exprs import rolling_deviation, rolling_mean, rows_frame
 from barwise.operators.anomalies import window_statistics
-from barwise.operators.clean import capped_and_rounded, clean_bars_positioned, usable_bars
+from barwise.operators.clean import capped_and_rounded, clean_bars_positioned, dedup_bars, usable_bars
 from barwise.operators.features import build_features_positioned
 from barwise.operators.quantiles import exact_medians
 from barwise.operators.sequence import chunk_window
@@ -118,6 +118,12 @@ def test_medians_group_only_the_values_near_the_middle(spark):
     assert not re.findall(r"HashAggregate\(keys=\[[^\]]*_value", read)
 
 
+def test_first_deliveries_are_chosen_without_sorting(spark):
+    bars = spark.createDataFrame([], "seq bigint, ticker string, timestamp timestamp_ntz, close double")
+    plan = _plan(dedup_bars(bars))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_sliding_means_and_deviations_need_no_counts(spark):
     x = [1.0, 2.0, 4.0, None, 5.0, 5.0, 5.0, float("inf"), 1.0, 2.0, 3.0]
     rows = spark.createDataFrame(list(enumerate(x)), "i int, x double")
