@@ -132,6 +132,16 @@ def with_lookahead(df: DataFrame, ahead: int, chunk_rows: int = DEFAULT_CHUNK_RO
     )
 
 
+def dealt_by(df: DataFrame, *columns: str) -> DataFrame:
+    """Lay rows out by ``columns`` in as many tasks as the session has shuffle partitions.
+
+    Without a number, adaptive execution merges partitions until there are hardly more tasks
+    than cores. Windows cost much time per byte, so the cores would then wait for a second,
+    mostly empty round of long tasks.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def chunk_window(keys: Sequence[str], pos_col: str = POS):
     """The ordered window of a chunked key: exact for frames up to ``halo + 1`` rows."""
     return Window.partitionBy(*keys, CHUNK).orderBy(pos_col)
@@ -160,7 +170,7 @@ def with_running_sums(
         *[F.coalesce(F.sum(f"_t_{name}").over(before), F.lit(0.0)).alias(f"_b_{name}") for name in values],
     )
     running = chunk_window(keys, pos_col).rowsBetween(Window.unboundedPreceding, 0)
-    out = df.join(bases, on=[*keys, CHUNK], how="left")
+    out = dealt_by(df, *keys, CHUNK).join(bases, on=[*keys, CHUNK], how="left")
     sums = {name: F.col(f"_b_{name}") + F.sum(F.when(own, expr)).over(running) for name, expr in values.items()}
     return out.withColumns(sums).drop(*[f"_b_{name}" for name in values])
 

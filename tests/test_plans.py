@@ -16,7 +16,7 @@ from barwise.operators.anomalies import window_statistics
 from barwise.operators.clean import capped_and_rounded, clean_bars_positioned, dedup_bars, usable_bars
 from barwise.operators.features import build_features_positioned
 from barwise.operators.quantiles import exact_medians
-from barwise.operators.sequence import chunk_window
+from barwise.operators.sequence import chunk_window, with_chunks, with_running_sums
 from barwise.plans.chain import run_chain
 
 
@@ -124,6 +124,13 @@ def test_first_deliveries_are_chosen_without_sorting(spark):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_indicator_windows_are_spread_over_all_shuffle_partitions(spark):
+    schema = "ticker string, _pos bigint, x double"
+    rows = with_chunks(spark.createDataFrame([("A", 0, 1.0), ("A", 1, 2.0)], schema), halo=0)
+    plan = _plan(with_running_sums(rows, ["ticker"], {"total": rows["x"]}))
+    assert "8), REPARTITION_BY_NUM" in plan  # the tests' session has 8
+
+
 def test_sliding_means_and_deviations_need_no_counts(spark):
     x = [1.0, 2.0, 4.0, None, 5.0, 5.0, 5.0, float("inf"), 1.0, 2.0, 3.0]
     rows = spark.createDataFrame(list(enumerate(x)), "i int, x double")
