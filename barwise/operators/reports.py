@@ -92,9 +92,11 @@ def density_curve(
     from min to max, with Scott's bandwidth ``h = s * n^(-1/5)`` and bin width
     ``w = (max - min) / bins``.
 
-    Each value adds its kernel to every grid point inside its own task, and the
+    Each value adds its kernel to the grid points inside its own task, and the
     partial aggregation sums them per point, so only ``points`` rows per task
-    reach the shuffle. No rows when there are fewer than 2 values or ``s = 0``.
+    reach the shuffle. Points that are over 39 bandwidths away are left out: there
+    the kernel is exactly 0 as a double. No rows when there are fewer than 2 values
+    or ``s = 0``.
     """
     x = values.select(finite_or_null(column).alias("x")).filter(F.col("x").isNotNull())
     stats = x.agg(
@@ -108,11 +110,16 @@ def density_curve(
     n, s, lo, hi = stats["n"], stats["s"], stats["lo"], stats["hi"]
     h = s * F.pow(n, -0.2)
     step = (hi - lo) / (points - 1)
-    grid = F.sequence(F.lit(1), F.lit(points))
-    contributions = x.filter((n >= 2) & (s > 0)).select(F.explode(grid).alias("point"), "x")
-    g = lo + (F.col("point") - 1) * step
-    kernel = F.exp(-0.5 * F.pow((g - F.col("x")) / h, 2)) / F.sqrt(F.lit(2 * 3.141592653589793))
+    curve = (n >= 2) & (s > 0)
+    nearest, reach = (F.col("x") - lo) / step + 1, 39 * h / step
+    first = F.greatest(F.floor(nearest - reach), F.lit(1))
+    last = F.least(F.ceil(nearest + reach), F.lit(points))
+    contributions = x.filter(curve).select(F.explode(F.sequence(first, last)).alias("point"), "x")
+    z = (lo + (F.col("point") - 1) * step - F.col("x")) / h
+    kernel = F.exp(-0.5 * z * z) / F.sqrt(F.lit(2 * 3.141592653589793))
     sums = contributions.groupBy("point").agg(F.sum(kernel).alias("_k"))
+    grid = values.sparkSession.range(1, points + 1).toDF("point").filter(curve)
+    sums = grid.join(sums, "point", "left").withColumn("_k", F.coalesce("_k", F.lit(0.0)))
     return sums.select(
         F.lit(measure).alias("measure"),
         F.col("point").cast("int").alias("point"),

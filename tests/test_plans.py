@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import re
 
+import numpy as np
 import pandas as pd
 from conftest import data_dir
 from pyspark.sql import Window
@@ -17,6 +18,7 @@ from barwise.operators.clean import capped_and_rounded, clean_bars_positioned, d
 from barwise.operators.features import build_features_positioned
 from barwise.operators.quantiles import exact_medians
 from barwise.operators.sequence import chunk_window, with_chunks, with_running_sums
+from barwise.operators.reports import density_curve
 from barwise.plans.chain import run_chain
 
 
@@ -131,6 +133,18 @@ def test_indicator_windows_are_spread_over_all_shuffle_partitions(spark):
     assert "8), REPARTITION_BY_NUM" in plan  # the tests' session has 8
 
 
+def test_density_reaches_only_points_near_a_value(spark):
+    x = [0.0, 1.0] * 5000 + [1000.0]
+    values = spark.createDataFrame([(v,) for v in x], "x double")
+    curve = density_curve(values, "m", "x").orderBy("point").toPandas()
+    h, step = np.std(x, ddof=1) * len(x) ** -0.2, 1000 / 199
+    z = (np.arange(200)[:, None] * step - np.array(x)) / h
+    expected = 20 / h * (np.exp(-0.5 * z * z) / np.sqrt(2 * np.pi)).sum(axis=1)
+    assert list(curve["point"]) == list(range(1, 201)) and (expected == 0).any()
+    np.testing.assert_allclose(curve["density"], expected, rtol=1e-9, atol=1e-300)
+    assert "explode(sequence(1, 200" not in _plan(density_curve(values, "m", "x"))
+
+
 def test_sliding_means_and_deviations_need_no_counts(spark):
     x = [1.0, 2.0, 4.0, None, 5.0, 5.0, 5.0, float("inf"), 1.0, 2.0, 3.0]
     rows = spark.createDataFrame(list(enumerate(x)), "i int, x double")
